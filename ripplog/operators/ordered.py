@@ -137,3 +137,42 @@ def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
                     name: str = "row_number") -> DataFrame:
     """Add ``name``: the 1-based position of the row in its key's ``order``."""
     return with_running_sum(df, keys, order, F.lit(1).cast("bigint"), bucket, name)
+
+
+def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
+                     bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` over the key's rows up to and including this one (nulls ignored)."""
+    d = _prepare(df, bucket).withColumn("_val", value)
+    summary = (d.groupBy(*keys, _B).agg(F.max("_val").alias("_tot"))
+               .withColumn("_carry", F.max("_tot").over(
+                   Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*keys, _B, "_carry"))
+    j = _attach(d, summary, keys)
+    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (j.withColumn(name, F.greatest(F.max("_val").over(w), F.col("_carry")))
+            .drop("_val", "_carry", _B))
+
+
+def count_below(points: DataFrame, rows: DataFrame, keys: Sequence[str], at: str, value: str,
+                name: str, point_id: Sequence[str], bucket_size: int = 1 << 20) -> DataFrame:
+    """Add ``name`` to ``points``: how many ``rows`` of the same key have ``value`` < the point's ``at``.
+
+    ``point_id`` columns identify a point uniquely. Points are merged into the
+    rows' order and counted with one bucketed running sum, so the cost is one
+    pass over the rows however many points there are; no point is ever paired
+    with every row.
+    """
+    pid = F.struct(*[F.col(c) for c in point_id]).alias("_pid")
+    marks = points.select(*keys, F.col(at).alias("_pos"), F.lit(0).alias("_kind"),
+                          F.lit(0).cast("bigint").alias("_one"), pid)
+    data = rows.select(*keys, F.col(value).alias("_pos"), F.lit(1).alias("_kind"), F.lit(1).cast("bigint").alias("_one"),
+                       F.lit(None).cast(marks.schema["_pid"].dataType).alias("_pid"))
+    both = marks.unionByName(data).where(F.col("_pos").isNotNull())
+    counted = with_running_sum(both, keys, ["_pos", "_kind"], F.col("_one"),
+                               offset_bucket(F.col("_pos"), bucket_size), "_cnt")
+    found = (counted.where(F.col("_kind") == 0)
+             .select(*[F.col("_pid")[c].alias(f"_p{i}") for i, c in enumerate(point_id)], F.col("_cnt").alias(name))
+             .dropDuplicates([f"_p{i}" for i in range(len(point_id))]))
+    cond = [points[c].eqNullSafe(found[f"_p{i}"]) for i, c in enumerate(point_id)]
+    out = points.join(found, cond, "left").drop(*[f"_p{i}" for i in range(len(point_id))])
+    return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
