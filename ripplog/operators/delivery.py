@@ -95,13 +95,15 @@ def redelivery_overlap(deliveries: DataFrame, worker_a: str = "worker-a", worker
 
 
 DELIVERY_ID = ["run", "worker", "arrived_at", "partition", "offset"]
+# Which delivery of an id came first: by arrival, then run, worker, partition, offset.
+DELIVERY_ORDER = ["arrived_at", "run", "worker", "partition", "offset"]
 
 
 def idempotent_consume(deliveries: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """PROCESS the first delivery of each id (by arrival, then run, worker, partition,
     offset) unless the ledger already holds it; SKIP every other delivery."""
     d = deliveries.where(F.col("message_id").isNotNull()).dropDuplicates(DELIVERY_ID)
-    first = d.groupBy("message_id").agg(F.min(F.struct(*DELIVERY_ID)).alias("_f"))
+    first = d.groupBy("message_id").agg(F.min(F.struct(*DELIVERY_ORDER)).alias("_f"))
     if ledger is not None:
         first = first.join(ledger.select("message_id"), "message_id", "left_anti")
     first = first.select("message_id", *[F.col(f"_f.{c}").alias(c) for c in DELIVERY_ID], F.lit(True).alias("_first"))
@@ -138,13 +140,14 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str], value: str, qs: Se
 def delivery_latency_report(receipts: DataFrame) -> DataFrame:
     """Per producer run: records, records/s, MB/s (2^20 bytes), and mean, max, p50, p95,
     p99, p99.9 acknowledgement latency in milliseconds."""
-    r = receipts.dropDuplicates().withColumn("_lat", latency_ms(receipts))
+    r = (receipts.dropDuplicates().withColumn("_lat", latency_ms(receipts))
+         .withColumn("_lat_us", F.unix_micros("acked_at") - F.unix_micros("sent_at")))
     end = F.max(F.greatest(F.col("sent_at"), F.coalesce(F.col("acked_at"), F.col("sent_at"))))
     base = r.groupBy("run").agg(
         F.count(F.lit(1)).alias("records"),
         ((F.unix_micros(end) - F.unix_micros(F.min("sent_at"))) / F.lit(1e6)).alias("_dur"),
         F.sum("size_bytes").alias("_bytes"),
-        F.avg("_lat").alias("avg_ms"), F.max("_lat").alias("max_ms"))
+        (F.sum("_lat_us") / F.count("_lat_us") / F.lit(1000.0)).alias("avg_ms"), F.max("_lat").alias("max_ms"))
     pct = exact_percentiles(r.select("run", "_lat"), ["run"], "_lat", [0.5, 0.95, 0.99, 0.999],
                             ["p50_ms", "p95_ms", "p99_ms", "p999_ms"])
     dur = F.when(F.col("_dur") > 0, F.col("_dur"))
