@@ -1,0 +1,180 @@
+"""Keyed state functions for streams whose results depend on order: committed reads and patient monitoring.
+
+Both keep a small buffer per key in the checkpointed state and release rows
+only when it is safe: a transactional record once its transaction is decided
+(and nothing before it is still open), an observation once the watermark
+passes its time so readings of a patient are handled in time order.
+"""
+
+from __future__ import annotations
+
+import bisect
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# State functions run in Python workers; ship this module's code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+COMMITTED_STATE = ("done_below long, p_off array<long>, p_ts array<long>, p_key array<string>, "
+                   "p_val array<string>, p_pid array<long>, m_off array<long>, m_pid array<long>, m_kind array<string>")
+COMMITTED_OUT = "partition int, offset long, ts_us long, key string, value string"
+
+
+def _committed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    part = key[0]
+    if state.exists:
+        done_below, p_off, p_ts, p_key, p_val, p_pid, m_off, m_pid, m_kind = state.get
+        pending = {o: (t, k, v, p) for o, t, k, v, p in zip(p_off, p_ts, p_key, p_val, p_pid)}
+        markers = {o: (p, m) for o, p, m in zip(m_off, m_pid, m_kind)}
+    else:
+        done_below, pending, markers = None, {}, {}
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            off = int(row.offset)
+            if done_below is not None and off < done_below:
+                continue
+            pid = None if pd.isna(row.producer_id) else int(row.producer_id)
+            if row.marker is not None and not pd.isna(row.marker):
+                markers[off] = (pid, row.marker)
+            else:
+                pending[off] = (int(row.ts_us), row.key, row.value, pid)
+    by_pid: dict = {}
+    for off in sorted(markers):
+        pid, kind = markers[off]
+        by_pid.setdefault(pid, ([], []))
+        by_pid[pid][0].append(off)
+        by_pid[pid][1].append(kind)
+
+    def outcome(off: int, pid):
+        offs, kinds = by_pid.get(pid, ([], []))
+        i = bisect.bisect_right(offs, off)
+        return kinds[i] if i < len(offs) else None
+
+    decided = {}
+    first_open = None
+    for off in sorted(pending):
+        pid = pending[off][3]
+        kind = None if pid is None else outcome(off, pid)
+        decided[off] = kind
+        if pid is not None and kind is None and first_open is None:
+            first_open = off
+    out = []
+    for off in sorted(pending):
+        if first_open is not None and off >= first_open:
+            break
+        ts, k, v, pid = pending.pop(off)
+        if pid is None or decided[off] == "COMMIT":
+            out.append((part, off, ts, k, v))
+    if first_open is not None:
+        done_below = first_open
+    else:
+        finished = list(markers) + [o for o in decided]
+        if finished:
+            done_below = max(max(finished) + 1, done_below or 0)
+    markers = {o: pm for o, pm in markers.items() if done_below is None or o >= done_below}
+    keep = sorted(pending)
+    mk = sorted(markers)
+    state.update((done_below, keep, [pending[o][0] for o in keep], [pending[o][1] for o in keep],
+                  [pending[o][2] for o in keep], [pending[o][3] for o in keep],
+                  mk, [markers[o][0] for o in mk], [markers[o][1] for o in mk]))
+    if out:
+        yield pd.DataFrame(out, columns=["partition", "offset", "ts_us", "key", "value"])
+
+
+def committed_stream(records: DataFrame) -> DataFrame:
+    """Data records of a transactional log stream as a read-committed consumer sees them.
+
+    Per log partition, records wait in state until their transaction's marker
+    arrives and no earlier transaction is still open (the last stable offset);
+    aborted records and markers are dropped, and a released record is never
+    retracted. Records are expected per partition in offset order, as a log is
+    read; repeated copies are ignored.
+    """
+    d = records.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"), "key", "value",
+                       "producer_id", "marker")
+    out = d.groupBy("partition").applyInPandasWithState(_committed, COMMITTED_OUT, COMMITTED_STATE, "append",
+                                                       GroupStateTimeout.NoTimeout)
+    return out.select("partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "key", "value")
+
+
+VITALS = ["weight_kg", "pulse", "systolic", "diastolic"]
+PATIENT_STATE = ("pic_w double, pic_p int, pic_s int, pic_d int, has_pic boolean, last_high boolean, "
+                 "q_us array<long>, q_part array<int>, q_off array<long>, q_dev array<string>, q_type array<string>, "
+                 "q_w array<double>, q_p array<int>, q_s array<int>, q_d array<int>")
+PATIENT_OUT = ("kind string, patient_id long, device_id string, partition int, offset long, observed_us long, "
+               "weight_kg double, pulse int, systolic int, diastolic int")
+
+
+def _nullable(x, kind=float):
+    # Integer columns with nulls reach pandas as floats; state arrays need exact types.
+    return None if x is None or pd.isna(x) else kind(x)
+
+
+def make_patient_monitor(systolic_max: int = 150, diastolic_max: int = 100):
+    """Per-patient state function: changed vitals pictures and normal-to-high pressure alarms."""
+
+    def monitor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        patient = int(key[0])
+        if state.exists:
+            (w, p, s, d, has_pic, last_high, q_us, q_part, q_off, q_dev, q_type, q_w, q_p, q_s, q_d) = state.get
+            queue = {(u, dev): (pt, o, t, a, b, c, e) for u, pt, o, dev, t, a, b, c, e
+                     in zip(q_us, q_part, q_off, q_dev, q_type, q_w, q_p, q_s, q_d)}
+        else:
+            w = p = s = d = None
+            has_pic, last_high, queue = False, None, {}
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for r in pdf.itertuples(index=False):
+                    k = (int(r.observed_us), r.device_id)
+                    item = (int(r.partition), int(r.offset), r.type, _nullable(r.weight_kg),
+                            _nullable(r.pulse, int), _nullable(r.systolic, int), _nullable(r.diastolic, int))
+                    # Readings of one device at one time count once: the first in log position.
+                    if k not in queue or item[:2] < queue[k][:2]:
+                        queue[k] = item
+        wm_ms = max(state.getCurrentWatermarkMs(), 0)
+        ready = sorted((k for k in queue if k[0] // 1000 <= wm_ms), key=lambda k: (k[0], queue[k][0], queue[k][1]))
+        out = []
+        for k in ready:
+            pt, o, t, a, b, c, e = queue.pop(k)
+            new = (a if a is not None else w, b if b is not None else p, c if c is not None else s,
+                   e if e is not None else d)
+            if new != (w, p, s, d) or (not has_pic and any(v is not None for v in new)):
+                out.append(("vitals", patient, k[1], pt, o, k[0], *new))
+            w, p, s, d = new
+            has_pic = has_pic or any(v is not None for v in new)
+            if t == "bloodPressure" and c is not None and e is not None:
+                high = c > systolic_max or e > diastolic_max
+                if high and not last_high:
+                    out.append(("alarm", patient, k[1], pt, o, k[0], None, None, c, e))
+                last_high = high
+        keys = sorted(queue)
+        state.update((w, p, s, d, has_pic, last_high, [k[0] for k in keys], [queue[k][0] for k in keys],
+                      [queue[k][1] for k in keys], [k[1] for k in keys], [queue[k][2] for k in keys],
+                      [queue[k][3] for k in keys], [queue[k][4] for k in keys], [queue[k][5] for k in keys],
+                      [queue[k][6] for k in keys]))
+        if keys:
+            state.setTimeoutTimestamp(max(keys[0][0] // 1000 - 1, wm_ms))
+        if out:
+            yield pd.DataFrame(out, columns=["kind", "patient_id", "device_id", "partition", "offset", "observed_us",
+                                             *VITALS])
+
+    return monitor
+
+
+def patient_monitor(enriched: DataFrame, allowed_lateness: str = "0 seconds") -> DataFrame:
+    """Vitals pictures and blood-pressure alarms of an enriched observation stream, per patient
+    in observation-time order (released as the watermark passes)."""
+    d = (enriched.withColumn("observed_us", F.unix_micros("observed_at"))
+         .withWatermark("observed_at", allowed_lateness)
+         .select("patient_id", "device_id", "partition", "offset", "observed_at", "observed_us", "type", *VITALS))
+    out = d.groupBy("patient_id").applyInPandasWithState(
+        make_patient_monitor(), PATIENT_OUT, PATIENT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return out.select(F.when(F.col("kind") == "alarm", "patient-alarm").otherwise("patient-vitals").alias("topic"),
+                      "patient_id", "device_id", "partition", "offset",
+                      F.timestamp_micros("observed_us").alias("observed_at"), *VITALS)
