@@ -3,7 +3,7 @@ WITH r AS (
   SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value, producer_id, marker
   FROM topic_records WHERE topic = 'orders'
 ), m AS (
-  SELECT partition, producer_id, "offset" AS moff, marker AS outcome FROM r WHERE marker IS NOT NULL
+  SELECT partition, producer_id, "offset" AS moff, marker AS outcome FROM r WHERE marker IS NOT NULL AND producer_id IS NOT NULL
 ), d AS (
   -- each transactional data row meets the first marker of its producer above it
   SELECT r.partition, r."offset", r.key, r.value, r.producer_id, m.moff, m.outcome

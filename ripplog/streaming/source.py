@@ -10,11 +10,6 @@ from pyspark.sql.types import StructType
 
 from ..sources.schemas import TOPIC_RECORDS
 
-# How far record times may run behind the newest time seen before a copy is no
-# longer recognised; copies of a record carry identical times.
-DEDUP_DELAY = "1 hour"
-
-
 def table_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files read as a stream with a declared schema."""
@@ -33,12 +28,17 @@ def log_stream(spark: SparkSession, folder: str, topics: Iterable[str], glob: st
     return df.where(F.col("topic").isin(list(topics)))
 
 
-def distinct_stream(df: DataFrame, time_col: str = "timestamp", delay: str = DEDUP_DELAY) -> DataFrame:
+def distinct_stream(df: DataFrame, time_col: str = "timestamp", delay: str | None = None) -> DataFrame:
     """Drop repeated (topic, partition, offset) rows of a stream.
 
-    Copies are identical, including their time, so the de-duplication state
-    only needs to cover the watermark delay and is evicted after it.
+    By default the state keeps every record id seen, so copies count once however
+    the input is cut into micro-batches. With ``delay`` (for example "1 day") the
+    ids are evicted once the watermark passes their time plus the delay, which
+    bounds the state; copies farther apart than that, and rows later than the
+    watermark, are then no longer recognised.
     """
+    if delay is None:
+        return df.dropDuplicates(["topic", "partition", "offset"])
     return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
 
 
