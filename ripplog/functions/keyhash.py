@@ -23,7 +23,12 @@ def _mul(x: Column) -> Column:
 
 
 def murmur2(key: Column) -> Column:
-    """Unsigned 32-bit murmur2 of the UTF-8 bytes of ``key`` (bigint); null for a null key."""
+    """Unsigned 32-bit murmur2 of the UTF-8 bytes of ``key`` (bigint); null for a null key.
+
+    The whole hash is one ``aggregate`` call: the word loop folds the words and the
+    finish step mixes in the tail bytes and scrambles, so no part is evaluated twice
+    (expressions holding lambdas are not shared between references).
+    """
     data = F.hex(F.encode(key, "UTF-8"))            # two hex digits per byte
     n = F.octet_length(F.encode(key, "UTF-8"))
 
@@ -33,27 +38,29 @@ def murmur2(key: Column) -> Column:
     nwords = F.floor(n / 4).cast("int")
     word_idx = F.when(nwords > 0, F.sequence(F.lit(0), nwords - 1)).otherwise(F.array().cast("array<int>"))
 
-    def word(i):
+    def mixed_word(i):
         b = i * 4
-        return (byte(b).bitwiseOR(F.shiftleft(byte(b + 1), 8))
-                .bitwiseOR(F.shiftleft(byte(b + 2), 16)).bitwiseOR(F.shiftleft(byte(b + 3), 24)))
-
-    def mix(k):
+        k = (byte(b).bitwiseOR(F.shiftleft(byte(b + 1), 8))
+             .bitwiseOR(F.shiftleft(byte(b + 2), 16)).bitwiseOR(F.shiftleft(byte(b + 3), 24)))
         k = _mul(k)
-        k = k.bitwiseXOR(F.shiftright(k, MURMUR2_R))
-        return _mul(k)
+        return _mul(k.bitwiseXOR(F.shiftright(k, MURMUR2_R)))
 
-    mixed = F.transform(word_idx, lambda i: mix(word(i)))
-    h0 = F.lit(MURMUR2_SEED).bitwiseXOR(n.cast("bigint"))
-    h = F.aggregate(mixed, h0, lambda acc, k: _mul(acc).bitwiseXOR(k))
     tail = n % 4
     base = n - tail
-    h = F.when(tail >= 3, h.bitwiseXOR(F.shiftleft(byte(base + 2), 16))).otherwise(h)
-    h = F.when(tail >= 2, h.bitwiseXOR(F.shiftleft(byte(base + 1), 8))).otherwise(h)
-    h = F.when(tail >= 1, _mul(h.bitwiseXOR(byte(base)))).otherwise(h)
-    h = h.bitwiseXOR(F.shiftright(h, 13))
-    h = _mul(h)
-    h = h.bitwiseXOR(F.shiftright(h, 15))
+    # Tail bytes (up to three) XORed in before the last multiply; zero where absent.
+    tail_bits = (F.when(tail >= 3, F.shiftleft(byte(base + 2), 16)).otherwise(F.lit(0))
+                 .bitwiseXOR(F.when(tail >= 2, F.shiftleft(byte(base + 1), 8)).otherwise(F.lit(0)))
+                 .bitwiseXOR(F.when(tail >= 1, byte(base)).otherwise(F.lit(0))))
+    tail_mul = F.when(tail >= 1, F.lit(MURMUR2_M)).otherwise(F.lit(1))
+
+    def finish(h):
+        h = (h.bitwiseXOR(tail_bits) * tail_mul).bitwiseAND(F.lit(_MASK32))
+        h = _mul(h.bitwiseXOR(F.shiftright(h, 13)))
+        return h.bitwiseXOR(F.shiftright(h, 15))
+
+    h0 = F.lit(MURMUR2_SEED).bitwiseXOR(n.cast("bigint"))
+    words = F.transform(word_idx, mixed_word)
+    h = F.aggregate(words, h0, lambda acc, k: _mul(acc).bitwiseXOR(k), finish)
     return F.when(key.isNotNull(), h)
 
 

@@ -5,13 +5,16 @@ puts all of that entity's rows in one task. One hot key can then hold a third
 of all rows, and that task becomes the whole job. Every scan here splits
 each key's rows into *buckets* of its order (offset ranges or time ranges):
 
-1. a per-(key, bucket) summary is computed with a partial aggregate;
-2. a small window over the summaries carries values across bucket edges;
-3. a window over (key, bucket) finishes the scan within each bucket.
-
-The join in step 3 and the window share one hash partitioning on
-(key, bucket), so the input is shuffled once. A bucket column must be
-monotone in the order: a row later in the order never has a smaller bucket.
+1. the rows are shuffled once by (key, bucket);
+2. a per-(key, bucket) summary is aggregated from that shuffle, and a small
+   window over the summaries carries values across bucket edges;
+3. the carries are joined back (the join keeps the rows' partitioning) and a
+   window over (key, bucket) finishes the scan within each bucket.
+
+Steps 2 and 3 read the same shuffle output, which Spark reuses, so the input
+is computed and shuffled once however deeply scans are nested. A bucket
+column must be monotone in the order (a row later in the order never has a
+smaller bucket), and key columns must not be null.
 """
 
 from __future__ import annotations
@@ -42,22 +45,21 @@ def _row(order: Sequence[str], cols: Sequence[str]) -> Column:
 
 
 def _attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join per-(key, bucket) carries back to the rows; null keys match null keys."""
-    renamed = summary.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                             F.col(_B).alias("_kb"), *[c for c in summary.columns if c.startswith("_c")])
-    cond = [df[k].eqNullSafe(renamed[f"_k{i}"]) for i, k in enumerate(keys)] + [df[_B] == renamed["_kb"]]
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_k{i}" for i in range(len(keys))], "_kb")
+    """Join per-(key, bucket) carries back to the rows, keeping the rows' partitioning."""
+    carries = summary.select(*keys, _B, *[c for c in summary.columns if c.startswith("_c")])
+    return df.join(carries, [*keys, _B], "left")
 
 
-def _prepare(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(_B, bucket)
+def _prepare(df: DataFrame, bucket: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the bucket column and shuffle the rows once by (key, bucket)."""
+    d = df.withColumn(_B, bucket)
+    return d.repartition(*[F.col(k) for k in keys], F.col(_B))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
                   bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` on the row before, per key, in ``order`` (ascending, unique)."""
-    d = _prepare(df, bucket)
+    d = _prepare(df, bucket, keys)
     summary = (d.groupBy(*keys, _B).agg(F.max(_row(order, cols)).alias("_last"))
                .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B)))
                .select(*keys, _B, "_carry"))
@@ -73,7 +75,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
               bucket: Column, prefix: str = "next_") -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` on the row after, per key, in ``order`` (ascending, unique)."""
-    d = _prepare(df, bucket)
+    d = _prepare(df, bucket, keys)
     summary = (d.groupBy(*keys, _B).agg(F.min(_row(order, cols)).alias("_first"))
                .withColumn("_carry", F.lead("_first").over(Window.partitionBy(*keys).orderBy(_B)))
                .select(*keys, _B, "_carry"))
@@ -93,7 +95,7 @@ def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
     Nulls count as 0. With ``descending=True`` the sum runs from the end: over this
     row and all later ones.
     """
-    d = _prepare(df, bucket).withColumn("_val", F.coalesce(value, F.lit(0)))
+    d = _prepare(df.withColumn("_val", F.coalesce(value, F.lit(0))), bucket, keys)
     border = F.desc(_B) if descending else F.asc(_B)
     summary = (d.groupBy(*keys, _B).agg(F.sum("_val").alias("_tot"))
                .withColumn("_carry", F.coalesce(F.sum("_tot").over(
@@ -113,7 +115,7 @@ def with_filled(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     ``forward=True`` looks back (latest non-null at or before the row), ``forward=False``
     looks ahead (first non-null at or after it). ``inclusive=False`` skips the row itself.
     """
-    d = _prepare(df, bucket)
+    d = _prepare(df, bucket, keys)
     aggs = []
     for i, c in enumerate(cols):
         tagged = F.when(F.col(c).isNotNull(), _row(order, [c]))
@@ -142,7 +144,7 @@ def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
 def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                      bucket: Column, name: str) -> DataFrame:
     """Add ``name``: the largest ``value`` over the key's rows up to and including this one (nulls ignored)."""
-    d = _prepare(df, bucket).withColumn("_val", value)
+    d = _prepare(df.withColumn("_val", value), bucket, keys)
     summary = (d.groupBy(*keys, _B).agg(F.max("_val").alias("_tot"))
                .withColumn("_carry", F.max("_tot").over(
                    Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import patients as pt
-from ..session import use_utc
+from ..session import materialize, use_utc
 from ..sources.log import read_table, topic_records
 
 
@@ -20,11 +20,14 @@ def _install_events(spark, root):
 
 
 def _intervals(spark, root):
-    return pt.install_intervals(_install_events(spark, root))
+    # One row per install interval: small, and read by every enrichment step.
+    return materialize(pt.install_intervals(_install_events(spark, root)))
 
 
 def _enriched(spark, root):
-    return pt.patient_enrich(_obs(spark, root), _intervals(spark, root), read_table(spark, root, "patients"))
+    # Enriched observations feed vitals, alarms and nurse routing; cut the lineage here.
+    return materialize(pt.patient_enrich(_obs(spark, root), _intervals(spark, root),
+                                         read_table(spark, root, "patients")))
 
 
 def observation_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -45,13 +48,13 @@ def nurse_feed(spark: SparkSession, root: str) -> DataFrame:
 def monitored_time(spark: SparkSession, root: str) -> DataFrame:
     """Billing input: monitored seconds and devices per patient."""
     ev = _install_events(spark, root)
-    return pt.monitored_time(pt.install_intervals(ev), pt.install_as_of(ev))
+    return pt.monitored_time(_intervals(spark, root), pt.install_as_of(ev))
 
 
 def hospital_monitored_time(spark: SparkSession, root: str) -> DataFrame:
     """Billing per hospital: monitored seconds, patients and devices."""
     ev = _install_events(spark, root)
-    iv = pt.install_intervals(ev)
+    iv = _intervals(spark, root)
     return pt.hospital_monitored_time(pt.monitored_time(iv, pt.install_as_of(ev)), iv,
                                       read_table(spark, root, "patients"))
 
@@ -59,7 +62,7 @@ def hospital_monitored_time(spark: SparkSession, root: str) -> DataFrame:
 def installed_devices(spark: SparkSession, root: str) -> DataFrame:
     """Devices installed at the end of the installation log."""
     ev = _install_events(spark, root)
-    return pt.installed_devices(pt.install_intervals(ev), pt.install_as_of(ev))
+    return pt.installed_devices(_intervals(spark, root), pt.install_as_of(ev))
 
 
 def patient_vitals(spark: SparkSession, root: str) -> DataFrame:

@@ -63,3 +63,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root, one per job run."""
     path = os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result feeds several later steps: the lineage is cut, so later
+    steps neither recompute it nor depend on executors that may be lost.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
