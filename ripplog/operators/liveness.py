@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .log import day_of
+from .log import day_of, scalar
 from .ordered import time_bucket, with_next
 
 _US = 1_000_000
@@ -26,8 +26,8 @@ def heartbeats(records: DataFrame) -> DataFrame:
 
 
 def latest_beat(beats: DataFrame) -> Column:
-    """The latest heartbeat time, as a scalar subquery."""
-    return beats.select(F.max("ts")).scalar()
+    """The latest heartbeat time, as a literal."""
+    return scalar(beats, F.max("ts"))
 
 
 def device_status(beats: DataFrame, timeout_s: float = 20, as_of: Column | None = None) -> DataFrame:

@@ -50,10 +50,12 @@ def compact(records: DataFrame, before_offset: DataFrame | int | None = None) ->
         d = records
         cleanable = F.col("offset") < F.lit(before_offset)
     d = d.withColumn("_clean", F.coalesce(cleanable & F.col("key").isNotNull(), F.lit(False)))
-    kept = (d.where("_clean").groupBy("partition", "key").agg(_latest_row(cols).alias("_r"))
+    # One aggregate: cleanable rows collapse per (partition, key) to their latest; every other
+    # row keeps its own group through its offset.
+    group = F.when(~F.col("_clean"), F.col("offset"))
+    kept = (d.groupBy("partition", "key", group.alias("_own")).agg(_latest_row(cols).alias("_r"))
             .select("partition", F.col("_r.offset").alias("offset"), "key", *[F.col(f"_r.{c}").alias(c) for c in cols]))
-    passed = d.where(~F.col("_clean")).select("partition", "offset", "key", *cols)
-    return kept.unionByName(passed)
+    return kept
 
 
 def table_snapshot(records: DataFrame) -> DataFrame:
@@ -64,9 +66,18 @@ def table_snapshot(records: DataFrame) -> DataFrame:
     return latest.where(F.col("_r.value").isNotNull()).select("key", F.col("_r.value").alias("value"))
 
 
+def scalar(df: DataFrame, value: Column) -> Column:
+    """A one-value aggregate of ``df`` (such as a largest time), computed once and used as a literal.
+
+    Only the single value reaches the driver; as a literal it folds into
+    filters, which then reach the Parquet scan.
+    """
+    return F.lit(df.select(value.alias("_v")).first()["_v"])
+
+
 def latest_time(records: DataFrame, column: str = "timestamp") -> Column:
-    """The largest ``column`` of ``records`` as a scalar subquery (evaluated once)."""
-    return records.select(F.max(column)).scalar()
+    """The largest ``column`` of ``records`` as a literal."""
+    return scalar(records, F.max(column))
 
 
 def retention_filter(records: DataFrame, as_of: Column | None = None, max_age_s: int = 3 * 86400,
@@ -184,7 +195,7 @@ def offset_range_read(records: DataFrame, partition: int, start: Column | int |
     """
     part = records.where(F.col("partition") == partition)
     if start is None:
-        start = part.select(F.min("offset")).scalar()
+        start = scalar(part, F.min("offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     rows = part.where(F.col("offset") >= start_col).orderBy("offset").limit(max_messages)
     return rows.select(F.row_number().over(Window.orderBy("offset")).cast("int").alias("position"),

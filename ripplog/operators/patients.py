@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import is_json_object, iso_instant, json_number, json_string, json_value, json_whole
 from .delivery import OBSERVATION_TYPES
-from .log import day_of
+from .log import day_of, scalar
 from .ordered import time_bucket, with_filled, with_next, with_previous, with_running_max
 
 OBS_ORDER = ["observed_at", "partition", "offset"]
@@ -109,8 +109,8 @@ def assigned_nurses(rows: DataFrame, assignments: DataFrame, time_col: str = "ob
     within the rows' time span, and rows meet only the assignments of their own
     patient and day.
     """
-    lo = rows.select(F.min(time_col)).scalar()
-    hi = rows.select(F.max(time_col)).scalar()
+    lo = scalar(rows, F.min(time_col))
+    hi = scalar(rows, F.max(time_col))
     day = F.floor(F.unix_micros(time_col) / F.lit(_DAY_US)).cast("bigint")
     a = assignments.where(F.col("assigned_at") <= hi).where(
         F.col("unassigned_at").isNull() | (F.col("unassigned_at") > lo))
@@ -134,8 +134,8 @@ def nurse_feed(enriched: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def install_as_of(events: DataFrame) -> Column:
-    """The latest 'at' among readable install records, as a scalar subquery."""
-    return events.select(F.max("at")).scalar()
+    """The latest 'at' among readable install records, as a literal."""
+    return scalar(events, F.max("at"))
 
 
 def monitored_time(intervals: DataFrame, as_of: Column, bucket_seconds: int = 86400) -> DataFrame:

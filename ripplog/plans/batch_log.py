@@ -168,7 +168,7 @@ def offset_range_read(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     recs = topic_records(spark, root, "payments", ["key", "value"])
     part = recs.where(F.col("partition") == 0)
-    start = part.select(F.min("offset") + 2).scalar()
+    start = log.scalar(part, F.min("offset") + 2)
     return log.offset_range_read(recs, 0, start, 10)
 
 
