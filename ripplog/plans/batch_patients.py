@@ -90,3 +90,23 @@ def hospital_alarm_routing(spark: SparkSession, root: str) -> DataFrame:
     """Edge alarms and alarmed patients per hospital and day."""
     alarms = pt.bp_alarm(_enriched(spark, root), ("edge",))
     return pt.hospital_alarm_routing(alarms, read_table(spark, root, "patients"))
+
+
+def vitals_pattern_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for patients whose vitals follow a risky pattern of the knowledge base."""
+    from ..operators import patterns
+    return patterns.vitals_pattern_alerts(_enriched(spark, root), patterns.knowledge_base(spark))
+
+
+def device_failure_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day failure risk of every device, from its heartbeat and unreadable-event history."""
+    from pyspark.sql import functions as F
+
+    from ..operators import delivery, liveness, patterns
+    use_utc(spark)
+    beats = liveness.heartbeats(topic_records(spark, root, "device-heartbeat", ["timestamp", "key"]))
+    events = topic_records(spark, root, "device-event", ["timestamp", "key", "value"])
+    dead = events.where(delivery.observation_reason(F.col("value")).isNotNull() & F.col("key").isNotNull())
+    daily = materialize(patterns.device_daily_features(beats, dead))
+    scores, _held_out = patterns.device_failure_prediction(daily)
+    return scores
