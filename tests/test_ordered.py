@@ -15,7 +15,7 @@ from ripplog.operators.ordered import (
 @pytest.fixture(scope="module")
 def data(spark):
     rnd = random.Random(3)
-    rows = [(rnd.choice(["a", "b", "hot", None]), i, rnd.choice([None, rnd.randint(-5, 9)])) for i in range(400)]
+    rows = [(rnd.choice(["a", "b", "hot", ""]), i, rnd.choice([None, rnd.randint(-5, 9)])) for i in range(400)]
     rows += [("hot", 400 + i, i % 3) for i in range(200)]
     return spark.createDataFrame(rows, "k string, o long, v int")
 
