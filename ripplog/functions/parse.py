@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ISO-8601 UTC instant: date, 'T', time, 0 to 9 fraction digits, 'Z'.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 _ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 
 # A decimal number with an optional exponent and at most one trailing d or D,
 # or NaN, or an infinity.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dD]?$"
-SPECIAL_DOUBLE = r"^(?i)[+-]?(nan|inf|infinity)$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dD]?\z"
+SPECIAL_DOUBLE = r"^(?i)[+-]?(nan|inf|infinity)\z"
 
 
 def iso_instant(text: Column) -> Column:

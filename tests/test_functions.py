@@ -103,7 +103,8 @@ def test_words(spark):
 
 def test_decimal_number(spark):
     cases = {" 1.5d": 1.5, "abc": None, "-1.0": -1.0, "0.5D": 0.5, "\t2\t": 2.0, "1.5f": None, "": None,
-             "1e3": 1000.0, ".5": 0.5, "inf": float("inf"), "-Infinity": float("-inf")}
+             "1e3": 1000.0, ".5": 0.5, "inf": float("inf"), "-Infinity": float("-inf"), "1.5\n": None,
+             " 7 ": 7.0}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.d for r in df.select("s", decimal_number(F.col("s")).alias("d")).collect()}
     for k, v in cases.items():
@@ -114,9 +115,9 @@ def test_decimal_number(spark):
 
 def test_iso_instant(spark):
     rows = [("2026-03-04T19:25:45.820289957Z",), ("2026-03-04T19:25:45Z",), ("2026-02-30T00:00:00Z",),
-            ("2026-03-04 19:25:45Z",), ("2026-03-04T19:25:45+01:00",), (None,)]
+            ("2026-03-04 19:25:45Z",), ("2026-03-04T19:25:45+01:00",), (None,), ("2026-03-04T19:25:45Z\n",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string")
            .select(F.unix_micros(iso_instant(F.col("s")))).collect()]
     assert got[0] == 1772652345820289
     assert got[1] == 1772652345000000
-    assert got[2:] == [None, None, None, None]
+    assert got[2:] == [None, None, None, None, None]
