@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import delivery, liveness, log, progress
-from ..session import use_utc
+from ..session import fresh_dir, use_utc
 from ..sources.log import distinct_records, read_table, topic_records
 
 # The point in time the replay plans reset to.
@@ -73,9 +73,17 @@ def _device_events(spark, root):
 
 
 def dead_letter_split(spark: SparkSession, root: str) -> DataFrame:
-    """device-event records routed to good or device-event-dlq with a reason."""
+    """device-event records routed to good or device-event-dlq with a reason.
+
+    Both outputs are written to one topic folder, partitioned by target topic;
+    dead letters keep their source topic, partition, offset and reason.
+    """
     recs = _device_events(spark, root).drop("timestamp")
-    return delivery.dead_letter_split(recs, delivery.observation_reason(F.col("value")), "device-event")
+    routed = delivery.dead_letter_split(recs, delivery.observation_reason(F.col("value")), "device-event")
+    folder = fresh_dir(spark, "device-event-routed")
+    (routed.withColumn("source_topic", F.lit("device-event"))
+     .write.partitionBy("target_topic").parquet(folder))
+    return spark.read.parquet(folder).select("partition", "offset", "route", "target_topic", "reason", "value")
 
 
 def poison_pill_split(spark: SparkSession, root: str) -> DataFrame:

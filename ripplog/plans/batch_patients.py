@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import patients as pt
-from ..session import materialize, use_utc
+from ..session import fresh_dir, materialize, use_utc
 from ..sources.log import read_table, topic_records
 
 
@@ -81,9 +81,16 @@ def bp_alarm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nurse_alarm_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Edge alarms routed to every nurse assigned to the patient."""
+    """Edge alarms routed to every nurse assigned to the patient, published to a patient-alarm
+    topic keyed by nurse; returns the published alarms."""
+    from pyspark.sql import functions as F
     alarms = pt.bp_alarm(_enriched(spark, root), ("edge",))
-    return pt.nurse_alarm_feed(alarms, read_table(spark, root, "nurse_assignments"))
+    feed = pt.nurse_alarm_feed(alarms, read_table(spark, root, "nurse_assignments"))
+    folder = fresh_dir(spark, "patient-alarm")
+    (feed.select(F.lit("patient-alarm").alias("topic"), F.col("nurse_id").cast("string").alias("key"), "*")
+     .write.partitionBy("topic").parquet(folder))
+    return spark.read.parquet(folder).select("nurse_id", "partition", "offset", "patient_id", "observed_at",
+                                             "systolic", "diastolic")
 
 
 def hospital_alarm_routing(spark: SparkSession, root: str) -> DataFrame:

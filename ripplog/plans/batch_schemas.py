@@ -24,7 +24,9 @@ def _profiles(spark, root):
 def versioned_decode(spark: SparkSession, root: str) -> DataFrame:
     """user-profiles records of every writer version read as the latest version."""
     versions = schemas.registry_versions(read_table(spark, root, "schema_fields"), USER_SUBJECT)
-    decoded, _dead = schemas.versioned_decode(_profiles(spark, root), versions)
+    decoded, dead = schemas.versioned_decode(_profiles(spark, root), versions)
+    # Records with an unregistered schema id are set aside as dead letters.
+    dead.withColumn("source_topic", F.lit("user-profiles")).write.parquet(fresh_dir(spark, "user-profiles-dlq"))
     return decoded.select("partition", "offset", "schema_id", "id", "name", "email", "tier")
 
 
@@ -45,9 +47,12 @@ def _registry(spark, root):
 
 
 def schema_validated_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Whether every user-profiles record conforms to its registered schema version."""
-    checked = schemas.validate_records(_profiles(spark, root), _registry(spark, root))
-    return checked.select("partition", "offset", "schema_id", "ok")
+    """Validate every user-profiles record against its registered schema version, republish the
+    conforming ones and quarantine the rest; returns each record's verdict as published."""
+    folder = fresh_dir(spark, "user-profiles-validated")
+    publish_validated(spark, root, folder)
+    out = spark.read.parquet(folder)
+    return out.select("partition", "offset", "schema_id", (F.col("topic") == "user-profiles-validated").alias("ok"))
 
 
 def publish_validated(spark: SparkSession, root: str, out_folder: str) -> None:
