@@ -31,13 +31,16 @@ def _latest_row(cols: Sequence[str]) -> Column:
     return F.max(F.struct(F.col("offset"), *[F.col(c) for c in cols]))
 
 
-def compact(records: DataFrame, before_offset: DataFrame | int | None = None) -> DataFrame:
+def compact(records: DataFrame, before_offset: DataFrame | int | None = None,
+            tombstone_grace_s: float | None = None, as_of: Column | None = None) -> DataFrame:
     """Keep only the latest record per (partition, key) below the cleaning point.
 
     ``before_offset`` is a number, or a DataFrame of (partition, before_offset),
     or None for each partition's end offset (everything is cleanable). Records
     at or past it pass through and supersede nothing; null-key records pass
-    through; a latest tombstone stays. Offsets are never renumbered.
+    through; a latest tombstone stays, and with ``tombstone_grace_s`` it is
+    removed once older than the grace period before ``as_of`` (default: the
+    newest record time). Offsets are never renumbered.
     """
     cols = [c for c in records.columns if c not in ("partition", "offset", "key")]
     if before_offset is None:
@@ -55,6 +58,11 @@ def compact(records: DataFrame, before_offset: DataFrame | int | None = None) ->
     group = F.when(~F.col("_clean"), F.col("offset"))
     kept = (d.groupBy("partition", "key", group.alias("_own")).agg(_latest_row(cols).alias("_r"))
             .select("partition", F.col("_r.offset").alias("offset"), "key", *[F.col(f"_r.{c}").alias(c) for c in cols]))
+    if tombstone_grace_s is not None:
+        now = latest_time(records) if as_of is None else as_of
+        expired = (F.col("key").isNotNull() & F.col("value").isNull()
+                   & (F.col("timestamp") < now - F.make_interval(secs=F.lit(tombstone_grace_s))))
+        kept = kept.where(~expired)
     return kept
 
 

@@ -71,8 +71,9 @@ def offset_reset(commits: DataFrame, records: DataFrame, strategies: Sequence[st
     """Reset plan for every group partition and strategy, clamped to [start, end].
 
     Strategies: ``shift+N`` / ``shift-N`` from the current offset (start when none),
-    ``earliest``, ``latest`` and ``datetime`` (first record at or after ``at``, else
-    the end). Only the plan is returned; appending it to the commits applies it.
+    ``to:N`` (offset N), ``earliest``, ``latest`` and ``datetime`` (first record at or
+    after ``at``, else the end). Only the plan is returned; appending it to the
+    commits applies it.
     """
     cur = current_offsets(commits)
     ext = end_offsets(records).join(first_offset_at(records, at), ["topic", "partition"])
@@ -82,6 +83,8 @@ def offset_reset(commits: DataFrame, records: DataFrame, strategies: Sequence[st
     for s in strategies:
         if s.startswith("shift"):
             target = base + F.lit(int(s[len("shift"):]))
+        elif s.startswith("to:"):
+            target = F.lit(int(s[len("to:"):])).cast("bigint")
         elif s == "earliest":
             target = F.col("start_offset")
         elif s == "latest":

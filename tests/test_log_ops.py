@@ -119,3 +119,11 @@ def test_topic_dispatch_rejects_unknown_topic(spark):
     import pytest
     with pytest.raises(Exception):
         log.topic_dispatch(df, fmt).collect()
+
+
+def test_tombstone_grace_period(spark):
+    rows = prices(spark) + [("prices", 0, 8, 8.0, "sku1", None), ("prices", 0, 9, 100.0, "sku2", None)]
+    df = log_rows(spark, rows).drop("topic", "headers", "producer_id", "marker")
+    kept = rows_of(log.compact(df, tombstone_grace_s=50), "offset")
+    assert kept == [(7,), (9,)]
+    assert rows_of(log.compact(df), "offset") == [(7,), (8,), (9,)]

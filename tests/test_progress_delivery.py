@@ -43,10 +43,10 @@ def test_poison_pill_resume_and_reset(spark):
     assert rows_of(routed.where("route = 'dlq'"), "offset", "reason", "target_topic") == [
         (2, "unparseable", "payments-dlq")]
     assert routed.count() == 5
-    plan = progress.offset_reset(c, recs, ["shift+1", "shift-100", "earliest", "latest", "datetime"],
+    plan = progress.offset_reset(c, recs, ["shift+1", "shift-100", "earliest", "latest", "datetime", "to:4", "to:99"],
                                  F.lit(at(3)).cast("timestamp"))
     assert rows_of(plan, "strategy", "new_offset") == [("datetime", 3), ("earliest", 0), ("latest", 5),
-                                                        ("shift+1", 3), ("shift-100", 0)]
+                                                        ("shift+1", 3), ("shift-100", 0), ("to:4", 4), ("to:99", 5)]
     reset = commits(spark, [("billing", "payments", 0, 3, 20)]).unionByName(c)
     resumed = progress.resume_from_commit(reset, recs)
     assert [r.offset for r in resumed.orderBy("offset").collect()] == [3, 4]
