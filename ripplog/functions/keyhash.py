@@ -22,15 +22,22 @@ def _mul(x: Column) -> Column:
     return (x * F.lit(MURMUR2_M)).bitwiseAND(F.lit(_MASK32))
 
 
-def murmur2(key: Column) -> Column:
+def key_hex(key: Column) -> Column:
+    """The UTF-8 bytes of ``key`` as hex text, two digits per byte."""
+    return F.hex(F.encode(key, "UTF-8"))
+
+
+def murmur2(key: Column, hex_digits: Column | None = None) -> Column:
     """Unsigned 32-bit murmur2 of the UTF-8 bytes of ``key`` (bigint); null for a null key.
 
     The whole hash is one ``aggregate`` call: the word loop folds the words and the
     finish step mixes in the tail bytes and scrambles, so no part is evaluated twice
-    (expressions holding lambdas are not shared between references).
+    (expressions holding lambdas are not shared between references). Pass the
+    key's ``key_hex`` as a column of its own (see ``with_key_partition``) so the
+    lambdas read it instead of re-encoding the key for every byte.
     """
-    data = F.hex(F.encode(key, "UTF-8"))            # two hex digits per byte
-    n = F.octet_length(F.encode(key, "UTF-8"))
+    data = key_hex(key) if hex_digits is None else hex_digits
+    n = (F.length(data) / 2).cast("int")
 
     def byte(i):
         return F.conv(F.substr(data, i * 2 + 1, F.lit(2)), 16, 10).cast("bigint")
@@ -64,7 +71,13 @@ def murmur2(key: Column) -> Column:
     return F.when(key.isNotNull(), h)
 
 
-def key_partition(key: Column, partitions) -> Column:
+def key_partition(key: Column, partitions, hex_digits: Column | None = None) -> Column:
     """The partition the default partitioner picks for ``key`` among ``partitions``."""
     n = partitions if isinstance(partitions, Column) else F.lit(partitions)
-    return F.pmod(murmur2(key).bitwiseAND(F.lit(0x7FFFFFFF)), n.cast("bigint")).cast("int")
+    return F.pmod(murmur2(key, hex_digits).bitwiseAND(F.lit(0x7FFFFFFF)), n.cast("bigint")).cast("int")
+
+
+def with_key_partition(df, key: str, partitions, name: str):
+    """Add ``name``: the default partitioner's choice for column ``key`` (hex encoded once per row)."""
+    staged = df.withColumn("_key_hex", key_hex(F.col(key)))
+    return staged.withColumn(name, key_partition(F.col(key), partitions, F.col("_key_hex"))).drop("_key_hex")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keyhash import key_partition
+from ..functions.keyhash import with_key_partition
 from .ordered import offset_bucket, time_bucket, with_filled, with_previous, with_row_number, with_running_sum
 from .ranking import top_k_per_group
 
@@ -213,8 +213,7 @@ def offset_range_read(records: DataFrame, partition: int, start: Column | int |
 def keyed_layout(records: DataFrame, partitions: int, bucket_seconds: int = 3600) -> DataFrame:
     """Lay records out as a keyed log: partition by the default key hash, offsets from 0
     per new partition in send order (timestamp, old partition, old offset)."""
-    d = (records.where(F.col("key").isNotNull())
-         .withColumn("_new", key_partition(F.col("key"), partitions))
+    d = (with_key_partition(records.where(F.col("key").isNotNull()), "key", partitions, "_new")
          .withColumnRenamed("partition", "_src_partition").withColumnRenamed("offset", "_src_offset"))
     numbered = with_row_number(d, ["_new"], ["timestamp", "_src_partition", "_src_offset"],
                                time_bucket(F.col("timestamp"), bucket_seconds), "_n")
@@ -285,9 +284,8 @@ def partition_mismatch_audit(records: DataFrame) -> DataFrame:
     A topic's partition count is its largest partition number + 1.
     """
     counts = records.groupBy("topic").agg((F.max("partition") + 1).alias("_n"))
-    expected = key_partition(F.col("key"), F.col("_n"))
-    return (records.where(F.col("key").isNotNull()).join(counts, "topic")
-            .withColumn("expected_partition", expected)
+    keyed = records.where(F.col("key").isNotNull()).join(counts, "topic")
+    return (with_key_partition(keyed, "key", F.col("_n"), "expected_partition")
             .where(F.col("partition") != F.col("expected_partition"))
             .select("topic", "partition", "offset", "key", "expected_partition"))
 
