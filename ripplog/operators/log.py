@@ -131,13 +131,11 @@ def assign_transactions(records: DataFrame, bucket_size: int = 1 << 20) -> DataF
     return filled.unionByName(plain)
 
 
-def last_stable_offsets(records: DataFrame) -> DataFrame:
-    """Per partition: end offset, last stable offset (first open transactional row, else the end),
-    open transactions and the data rows hidden at or above the last stable offset."""
-    t = assign_transactions(records)
-    data = t.where(F.col("marker").isNull())
+def stable_offsets(assigned: DataFrame) -> DataFrame:
+    """``last_stable_offsets`` from rows already given their markers by ``assign_transactions``."""
+    data = assigned.where(F.col("marker").isNull())
     is_open = F.col("producer_id").isNotNull() & F.col("marker_offset").isNull()
-    per = t.groupBy("partition").agg(
+    per = assigned.groupBy("partition").agg(
         (F.max("offset") + 1).alias("end_offset"),
         F.min(F.when(is_open & F.col("marker").isNull(), F.col("offset"))).alias("_first_open"),
         F.count_distinct(F.when(is_open & F.col("marker").isNull(), F.col("producer_id"))).alias("open_transactions"),
@@ -149,6 +147,12 @@ def last_stable_offsets(records: DataFrame) -> DataFrame:
                     F.coalesce("hidden", F.lit(0)).alias("hidden")))
 
 
+def last_stable_offsets(records: DataFrame) -> DataFrame:
+    """Per partition: end offset, last stable offset (first open transactional row, else the end),
+    open transactions and the data rows hidden at or above the last stable offset."""
+    return stable_offsets(assign_transactions(records))
+
+
 def read_committed(records: DataFrame, isolation: str = "read_committed") -> DataFrame:
     """The data rows a consumer sees: markers never; under read_committed, no aborted rows
     and nothing at or past each partition's last stable offset."""
@@ -157,7 +161,7 @@ def read_committed(records: DataFrame, isolation: str = "read_committed") -> Dat
     if isolation != "read_committed":
         raise ValueError(f"unknown isolation {isolation!r}")
     t = assign_transactions(records)
-    lso = last_stable_offsets(records).select("partition", "last_stable_offset")
+    lso = stable_offsets(t).select("partition", "last_stable_offset")
     visible = (F.col("marker").isNull() & (F.col("offset") < F.col("last_stable_offset"))
                & (F.col("producer_id").isNull() | (F.col("outcome") == "COMMIT")))
     return t.join(lso, "partition").where(visible).select(*records.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import geo, log, text
-from ..session import use_utc
+from ..session import materialize, use_utc
 from ..sources.log import distinct_records, read_table, topic_records, topic_scan as scan_topics
 
 # Output formats of the two-topic consumer, one per subscribed topic.
@@ -138,7 +138,9 @@ def retention_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def _orders(spark, root):
     use_utc(spark)
-    return topic_records(spark, root, "orders", ["timestamp", "key", "value", "producer_id", "marker"]).drop("topic")
+    # Read by several order-dependent steps (markers, stable offsets): de-duplicate once.
+    return materialize(topic_records(spark, root, "orders", ["timestamp", "key", "value", "producer_id", "marker"])
+                       .drop("topic"))
 
 
 def read_committed(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +177,7 @@ def offset_range_read(spark: SparkSession, root: str) -> DataFrame:
 def keyed_layout(spark: SparkSession, root: str) -> DataFrame:
     """device-event records re-laid by key hash over 24 partitions, send order kept."""
     use_utc(spark)
-    recs = topic_records(spark, root, "device-event", ["timestamp", "key", "value"]).drop("topic")
+    recs = materialize(topic_records(spark, root, "device-event", ["timestamp", "key", "value"]).drop("topic"))
     return log.keyed_layout(recs, 24)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import delivery, liveness, log, progress
-from ..session import fresh_dir, use_utc
+from ..session import fresh_dir, materialize, use_utc
 from ..sources.log import distinct_records, read_table, topic_records
 
 # The point in time the replay plans reset to.
@@ -53,7 +53,8 @@ def offset_reset(spark: SparkSession, root: str) -> DataFrame:
 def replay_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Records each group would reprocess after a reset to the replay point."""
     commits = _commits(spark, root)
-    return progress.replay_backlog(commits, _log_positions(spark, root), _reset_at())
+    # The record positions are counted against several boundaries: de-duplicate them once.
+    return progress.replay_backlog(commits, materialize(_log_positions(spark, root)), _reset_at())
 
 
 def consumer_lag_history(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +65,7 @@ def consumer_lag_history(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_alert(spark: SparkSession, root: str) -> DataFrame:
     """Lag samples above 1000, or rising for 30 minutes."""
-    return progress.lag_alert(consumer_lag_history(spark, root), 1000, 1800)
+    return progress.lag_alert(materialize(consumer_lag_history(spark, root)), 1000, 1800)
 
 
 def _device_events(spark, root):
@@ -165,7 +166,8 @@ def producer_retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def _beats(spark, root):
     use_utc(spark)
-    return liveness.heartbeats(topic_records(spark, root, "device-heartbeat", ["timestamp", "key"]))
+    # Distinct (device, time) beats feed the next-beat scan; compute them once.
+    return materialize(liveness.heartbeats(topic_records(spark, root, "device-heartbeat", ["timestamp", "key"])))
 
 
 def device_status(spark: SparkSession, root: str) -> DataFrame:
