@@ -55,11 +55,38 @@ def duck(sf0001):
     return con
 
 
-@pytest.mark.parametrize("job,sql", _cases())
-def test_job_matches_reference_sql(spark, duck, sf0001, job, sql):
-    got = _job(job)(spark, sf0001).collect()
+def _compare(spark, con, folder, job, sql):
+    got = _job(job)(spark, folder).collect()
     with open(os.path.join(SQL_DIR, f"{sql}.sql")) as fh:
-        ref = duck.execute(fh.read()).fetchall()
+        ref = con.execute(fh.read()).fetchall()
     a = sorted((tuple(_norm(x) for x in r) for r in got), key=repr)
     b = sorted((tuple(_norm(x) for x in r) for r in ref), key=repr)
     assert a == b
+
+
+@pytest.mark.parametrize("job,sql", _cases())
+def test_job_matches_reference_sql(spark, duck, sf0001, job, sql):
+    _compare(spark, duck, sf0001, job, sql)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    # A small copy of the tables with nulls, repeated rows and repeated keys, when present beside the scales.
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", [c for c in _cases() if c[0] == c[1]])
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, job, sql):
+    _compare(spark, duck_odd, odd_dir, job, sql)
