@@ -204,3 +204,14 @@ def validate_records(records: DataFrame, registry: dict[int, list[Field]]) -> Da
             cond = cond & _conforms(F.col("_v"), f)
         ok = F.when(F.col("schema_id") == schema_id, cond).otherwise(ok)
     return d.withColumn("ok", F.coalesce(ok, F.lit(False))).drop("_v")
+
+
+def avro_decode(records: DataFrame, writer_schema_json: str, reader_schema_json: str | None = None) -> DataFrame:
+    """Decode Avro-encoded values (binary) with Spark's ``from_avro``, resolving the writer schema to
+    an optional reader schema. Needs the spark-avro package on the classpath."""
+    from pyspark.sql.avro.functions import from_avro
+    options = {"mode": "PERMISSIVE"}
+    if reader_schema_json is not None:
+        options["avroSchema"] = reader_schema_json
+    decoded = from_avro(F.col("value").cast("binary"), writer_schema_json, options)
+    return records.withColumn("record", decoded)

@@ -10,10 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_dir, use_utc
+from ..operators import patients as pt
+from ..operators.delivery import observation_reason, payment_reason
+from ..operators.liveness import DEFAULT_TIERS, device_status
+from ..operators.log import end_offsets
+from ..operators.patients import observation_parse
+from ..session import fresh_dir, materialize, use_utc
+from ..sources.log import distinct_records, read_table, topic_records
+from ..sources.schemas import CONSUMER_COMMITS, CONSUMER_DELIVERIES
 from ..streaming import counts
-from ..streaming.source import latest_per_key, log_stream, run_available
-from ..streaming.monitors import MonitorRules, monitor_stream
+from ..streaming.jobs import (
+    first_per_key, lag_table, last_seen_table, latest_row_upserts, observation_stream, payment_ids, route_stream,
+    snapshot_of,
+)
+from ..streaming.monitors import MonitorRules, monitor_state, monitor_stream
+from ..streaming.source import distinct_stream, latest_per_key, log_stream, run_available, table_stream
+from ..streaming.stateful import committed_stream, patient_monitor
 
 LOG_FILE = "topic_records.parquet"
 
@@ -60,19 +72,16 @@ def device_presence_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def device_escalation_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming escalation: warning after 2 h, failure after 3 h of silence, back online."""
-    from ..operators.liveness import DEFAULT_TIERS
     return _monitor_run(spark, root, "device-escalation", MonitorRules(tiers=DEFAULT_TIERS)).select(
         "device", "ts", "event")
 
 
 def state_recovery_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The per-device state of a heartbeat monitor checkpoint, as a table."""
-    from ..streaming.monitors import monitor_state
     return monitor_state(spark, checkpoint)
 
 
 def _routed(spark, root, topic, reason, good_topic, name):
-    from ..streaming.jobs import route_stream
     use_utc(spark)
     work = fresh_dir(spark, name)
     route_stream(log_stream(spark, root, [topic], LOG_FILE), reason, topic, good_topic, f"{work}/topics",
@@ -82,7 +91,6 @@ def _routed(spark, root, topic, reason, good_topic, name):
 
 def poison_pill_consumer(spark: SparkSession, root: str) -> DataFrame:
     """Streaming payments consumer: readable payments pass on, the rest go to payments-dlq."""
-    from ..operators.delivery import payment_reason
     out = _routed(spark, root, "payments", payment_reason(F.col("value")), "payments-processed", "poison-pill")
     return out.select("partition", "offset",
                       F.when(F.col("topic") == "payments-dlq", "dlq").otherwise("processed").alias("route"),
@@ -91,7 +99,6 @@ def poison_pill_consumer(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dead_letter_split(spark: SparkSession, root: str) -> DataFrame:
     """Streaming split of device events into readable records and device-event-dlq."""
-    from ..operators.delivery import observation_reason
     out = _routed(spark, root, "device-event", observation_reason(F.col("value")), "device-event", "dead-letters")
     return out.select("partition", "offset",
                       F.when(F.col("topic") == "device-event-dlq", "dlq").otherwise("good").alias("route"),
@@ -100,7 +107,6 @@ def stream_dead_letter_split(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_observation_parse(spark: SparkSession, root: str) -> DataFrame:
     """Streaming ingest of device events into a typed observations table (with a quarantine)."""
-    from ..streaming.jobs import observation_stream
     use_utc(spark)
     work = fresh_dir(spark, "observations")
     observation_stream(log_stream(spark, root, ["device-event"], LOG_FILE), f"{work}/tables", f"{work}/checkpoint")
@@ -111,7 +117,6 @@ def stream_observation_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Streaming de-duplication of payments by payment id, keeping the first record of each."""
-    from ..streaming.jobs import first_per_key, payment_ids
     use_utc(spark)
     work = fresh_dir(spark, "payment-dedup")
     recs = payment_ids(log_stream(spark, root, ["payments"], LOG_FILE))
@@ -121,9 +126,6 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def idempotent_consumer_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming consumer processing each order message id once, from its first delivery."""
-    from ..sources.schemas import CONSUMER_DELIVERIES
-    from ..streaming.jobs import first_per_key
-    from ..streaming.source import table_stream
     use_utc(spark)
     work = fresh_dir(spark, "idempotent-consumer")
     d = table_stream(spark, root, CONSUMER_DELIVERIES, "consumer_deliveries.parquet").where(
@@ -136,7 +138,6 @@ def idempotent_consumer_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The prices snapshot table maintained from its changelog stream."""
-    from ..streaming.jobs import latest_row_upserts, snapshot_of
     use_utc(spark)
     work = fresh_dir(spark, "prices-snapshot")
     latest_row_upserts(log_stream(spark, root, ["prices"], LOG_FILE), f"{work}/table", f"{work}/checkpoint")
@@ -145,8 +146,6 @@ def snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_device_status(spark: SparkSession, root: str) -> DataFrame:
     """Device status table kept current from the heartbeat stream, evaluated at the latest beat."""
-    from ..operators.liveness import device_status
-    from ..streaming.jobs import last_seen_table
     use_utc(spark)
     work = fresh_dir(spark, "device-status")
     log = log_stream(spark, root, ["device-heartbeat"], LOG_FILE)
@@ -158,11 +157,6 @@ def stream_device_status(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Consumer lag per group partition kept current from the commit stream."""
-    from ..operators.log import end_offsets
-    from ..sources.log import distinct_records, read_table
-    from ..sources.schemas import CONSUMER_COMMITS
-    from ..streaming.jobs import lag_table
-    from ..streaming.source import table_stream
     use_utc(spark)
     work = fresh_dir(spark, "lag-monitor")
     extents = end_offsets(distinct_records(read_table(spark, root, "topic_records"), None, []))
@@ -176,7 +170,6 @@ def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_read_committed(spark: SparkSession, root: str) -> DataFrame:
     """The orders topic followed as a read-committed stream."""
-    from ..streaming.stateful import committed_stream
     use_utc(spark)
     work = fresh_dir(spark, "read-committed")
     out = committed_stream(log_stream(spark, root, ["orders"], LOG_FILE))
@@ -186,7 +179,6 @@ def stream_read_committed(spark: SparkSession, root: str) -> DataFrame:
 
 def transactional_publish(spark: SparkSession, root: str) -> DataFrame:
     """Committed order records copied to an output folder, each micro-batch atomically."""
-    from ..streaming.stateful import committed_stream
     use_utc(spark)
     work = fresh_dir(spark, "transactional-publish")
     out = committed_stream(log_stream(spark, root, ["orders"], LOG_FILE))
@@ -196,10 +188,9 @@ def transactional_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _static_intervals(spark, root):
-    from ..operators import patients as pt
-    from ..sources.log import topic_records
+    # The static side of a stream-static join is re-read every micro-batch: compute it once.
     ev = pt.install_events(topic_records(spark, root, "device-installation", ["value"]).drop("topic"))
-    return pt.install_intervals(ev)
+    return materialize(pt.install_intervals(ev))
 
 
 def enrich_stream(obs: DataFrame, intervals: DataFrame, patients_table: DataFrame) -> DataFrame:
@@ -213,9 +204,6 @@ def enrich_stream(obs: DataFrame, intervals: DataFrame, patients_table: DataFram
 
 def stream_patient_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Device-event stream enriched with patient and hospital from the install history."""
-    from ..operators.patients import observation_parse
-    from ..sources.log import read_table
-    from ..streaming.source import distinct_stream
     use_utc(spark)
     work = fresh_dir(spark, "patient-enrich")
     obs = observation_parse(distinct_stream(log_stream(spark, root, ["device-event"], LOG_FILE))
@@ -228,10 +216,6 @@ def stream_patient_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming patient monitor: publishes changed vitals and normal-to-high pressure alarms."""
-    from ..operators.patients import observation_parse
-    from ..sources.log import read_table
-    from ..streaming.source import distinct_stream
-    from ..streaming.stateful import patient_monitor
     use_utc(spark)
     work = fresh_dir(spark, "patient-monitor")
     # Copies of a record repeat its device and time, which the monitor's state counts once.
