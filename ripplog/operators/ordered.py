@@ -88,6 +88,27 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Se
     return out.drop("_next", "_carry", _B)
 
 
+def with_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict,
+                      bucket: Column, descending: bool = False) -> DataFrame:
+    """Add one running sum per ``{name: value column}`` in a single scan (see ``with_running_sum``)."""
+    names = list(values)
+    d = df
+    for i, n in enumerate(names):
+        d = d.withColumn(f"_val{i}", F.coalesce(values[n], F.lit(0)))
+    d = _prepare(d, bucket, keys)
+    border = F.desc(_B) if descending else F.asc(_B)
+    bw = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    summary = d.groupBy(*keys, _B).agg(*[F.sum(f"_val{i}").alias(f"_tot{i}") for i in range(len(names))])
+    summary = summary.select(*keys, _B, *[F.coalesce(F.sum(f"_tot{i}").over(bw), F.lit(0)).alias(f"_c{i}")
+                                          for i in range(len(names))])
+    j = _attach(d, summary, keys)
+    o = [F.desc(c) for c in order] if descending else [F.asc(c) for c in order]
+    w = Window.partitionBy(*keys, _B).orderBy(*o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for i, n in enumerate(names):
+        j = j.withColumn(n, F.sum(f"_val{i}").over(w) + F.col(f"_c{i}"))
+    return j.drop(*[f"_val{i}" for i in range(len(names))], *[f"_c{i}" for i in range(len(names))], _B)
+
+
 def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                      bucket: Column, name: str, descending: bool = False) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one.
@@ -95,17 +116,7 @@ def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
     Nulls count as 0. With ``descending=True`` the sum runs from the end: over this
     row and all later ones.
     """
-    d = _prepare(df.withColumn("_val", F.coalesce(value, F.lit(0))), bucket, keys)
-    border = F.desc(_B) if descending else F.asc(_B)
-    summary = (d.groupBy(*keys, _B).agg(F.sum("_val").alias("_tot"))
-               .withColumn("_carry", F.coalesce(F.sum("_tot").over(
-                   Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select(*keys, _B, "_carry"))
-    j = _attach(d, summary, keys)
-    o = [F.desc(c) for c in order] if descending else [F.asc(c) for c in order]
-    w = Window.partitionBy(*keys, _B).orderBy(*o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (j.withColumn(name, F.sum("_val").over(w) + F.col("_carry"))
-            .drop("_val", "_carry", _B))
+    return with_running_sums(df, keys, order, {name: value}, bucket, descending)
 
 
 def with_filled(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],

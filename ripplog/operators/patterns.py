@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .ordered import time_bucket, with_filled, with_row_number
+from .ordered import time_bucket, with_filled, with_running_sums
 
 # A starter knowledge base of common vital-sign warning rules:
 # (pattern_id, vital, kind, threshold, readings, window_hours, description).
@@ -41,18 +41,37 @@ def _readings(enriched: DataFrame, vital: str) -> DataFrame:
         "patient_id", *ORDER, F.col(vital).cast("double").alias("x"))
 
 
-def _sustained(readings: DataFrame, rule, bucket_seconds: int) -> DataFrame:
-    pid, vital, kind, threshold, n = rule["pattern_id"], rule["vital"], rule["kind"], rule["threshold"], rule["readings"]
-    beyond = F.col("x") > threshold if kind == "above" else F.col("x") < threshold
-    bucket = time_bucket(F.col("observed_at"), bucket_seconds)
-    numbered = with_row_number(readings.withColumn("_hit", beyond), ["patient_id"], ORDER, bucket, "_rn")
-    calm = numbered.withColumn("_calm_rn", F.when(~F.col("_hit"), F.col("_rn")))
-    filled = with_filled(calm, ["patient_id"], ORDER, ["_calm_rn"], time_bucket(F.col("observed_at"), bucket_seconds),
-                         "last", forward=True, inclusive=True)
-    run = F.col("_rn") - F.coalesce(F.col("last_calm_rn"), F.lit(0))
-    # One alert per episode: when the run of readings beyond the threshold reaches its length.
-    return filled.where(F.col("_hit") & (run == n)).select(
-        F.lit(pid).alias("pattern_id"), "patient_id", *ORDER, F.col("x").alias("value"))
+def _sustained(enriched: DataFrame, rules, bucket_seconds: int) -> DataFrame:
+    """Every 'above'/'below' rule in one pair of scans over the patient's observations.
+
+    Per rule: the running count of readings of its vital, and the count at the last
+    reading within limits; a reading alerts when the run beyond the threshold since
+    then reaches the rule's length, once per episode.
+    """
+    reading = {}
+    hit = {}
+    for i, r in enumerate(rules):
+        v = F.col(r["vital"])
+        beyond = v > r["threshold"] if r["kind"] == "above" else v < r["threshold"]
+        reading[f"_n{i}"] = v.isNotNull().cast("bigint")
+        hit[i] = v.isNotNull() & beyond
+    base = enriched.select("patient_id", *ORDER, *{r["vital"] for r in rules})
+    for i in hit:
+        base = base.withColumn(f"_hit{i}", hit[i])
+    counted = with_running_sums(base, ["patient_id"], ORDER, reading, time_bucket(F.col("observed_at"), bucket_seconds))
+    for i, r in enumerate(rules):
+        counted = counted.withColumn(f"_calm{i}", F.when(F.col(r["vital"]).isNotNull() & ~F.col(f"_hit{i}"),
+                                                         F.col(f"_n{i}")))
+    filled = with_filled(counted, ["patient_id"], ORDER, [f"_calm{i}" for i in range(len(rules))],
+                         time_bucket(F.col("observed_at"), bucket_seconds), "last", forward=True, inclusive=True)
+    alerts = []
+    for i, r in enumerate(rules):
+        run = F.col(f"_n{i}") - F.coalesce(F.col(f"last_calm{i}"), F.lit(0))
+        alerts.append(F.when(F.col(f"_hit{i}") & (run == r["readings"]),
+                             F.struct(F.lit(r["pattern_id"]).alias("pattern_id"),
+                                      F.col(r["vital"]).cast("double").alias("value"))))
+    fired = filled.select("patient_id", *ORDER, F.explode(F.filter(F.array(*alerts), lambda a: a.isNotNull())).alias("_a"))
+    return fired.select("_a.pattern_id", "patient_id", *ORDER, "_a.value")
 
 
 def _rise(readings: DataFrame, rule) -> DataFrame:
@@ -78,15 +97,12 @@ def vitals_pattern_alerts(enriched: DataFrame, patterns: DataFrame, bucket_secon
     """Alerts (pattern_id, patient_id, reading position and time, value) for every rule of the
     knowledge base that the patient's readings match."""
     rules = [r.asDict() for r in patterns.collect()]
-    parts = []
-    for rule in rules:
-        readings = _readings(enriched, rule["vital"])
-        if rule["kind"] in ("above", "below"):
-            parts.append(_sustained(readings, rule, bucket_seconds))
-        elif rule["kind"] == "rise":
-            parts.append(_rise(readings, rule))
-        else:
-            raise ValueError(f"unknown pattern kind {rule['kind']!r}")
+    unknown = [r["kind"] for r in rules if r["kind"] not in ("above", "below", "rise")]
+    if unknown:
+        raise ValueError(f"unknown pattern kinds {unknown!r}")
+    runs = [r for r in rules if r["kind"] in ("above", "below")]
+    parts = [_sustained(enriched, runs, bucket_seconds)] if runs else []
+    parts += [_rise(_readings(enriched, r["vital"]), r) for r in rules if r["kind"] == "rise"]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
