@@ -77,15 +77,20 @@ def _back_row(rules: MonitorRules, device: str, at: int) -> tuple:
     return (device, at, "ONLINE", f"{device} is back ONLINE")
 
 
-def make_monitor(rules: MonitorRules):
+def make_monitor(rules: MonitorRules, clock: str = "event"):
     """The per-device state function for ``applyInPandasWithState``.
 
     A silence event whose deadline falls inside a gap (deadline < next beat) is
     emitted when the next beat is released. A trailing silence is emitted once the
     watermark (the stream's event-time clock) passes its deadline: a periodic
     check fires at its check time, a plain timeout strictly after it.
+
+    With ``clock="processing"`` the wall clock replaces the watermark: beats are
+    released as they arrive and silences are reported by processing-time timers,
+    so a monitor keeps reporting even when every device has gone quiet.
     """
     periodic = rules.check_every_s is not None and not rules.tiers
+    live = clock == "processing"
 
     def monitor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         device = key[0]
@@ -96,11 +101,11 @@ def make_monitor(rules: MonitorRules):
         if not state.hasTimedOut:
             for pdf in batches:
                 pending.extend(int(x) for x in pdf["ts_us"].tolist())
-        wm_ms = max(state.getCurrentWatermarkMs(), 0)
+        wm_ms = state.getCurrentProcessingTimeMs() if live else max(state.getCurrentWatermarkMs(), 0)
         wm_us = wm_ms * 1000
         beats = sorted(set(pending))
-        release = [b for b in beats if b // 1000 <= wm_ms]
-        keep = [b for b in beats if b // 1000 > wm_ms]
+        release = beats if live else [b for b in beats if b // 1000 <= wm_ms]
+        keep = [] if live else [b for b in beats if b // 1000 > wm_ms]
         out = []
         for b in release:
             if last is None:
@@ -131,7 +136,9 @@ def make_monitor(rules: MonitorRules):
                 else:
                     timers.append(at // 1000 - 1 if periodic else at // 1000)
         state.update((last, fired, keep))
-        if timers:
+        if timers and live:
+            state.setTimeoutDuration(max(min(timers) + 1 - wm_ms, 1))
+        elif timers:
             state.setTimeoutTimestamp(max(min(timers), wm_ms))
         if out:
             yield pd.DataFrame(out, columns=["device", "ts_us", "event", "message"])
@@ -139,16 +146,23 @@ def make_monitor(rules: MonitorRules):
     return monitor
 
 
-def monitor_stream(beats: DataFrame, rules: MonitorRules, allowed_lateness: str = "0 seconds") -> DataFrame:
+def monitor_stream(beats: DataFrame, rules: MonitorRules, allowed_lateness: str = "0 seconds",
+                   clock: str = "event") -> DataFrame:
     """Silence and recovery events of a (device, ts) heartbeat stream.
 
-    Beats of one device at one time count once. Rows older than the watermark
-    (the newest time seen minus ``allowed_lateness``) are dropped as late.
+    Beats of one device at one time count once. With the event clock, rows older
+    than the watermark (the newest time seen minus ``allowed_lateness``) are dropped
+    as late. With ``clock="processing"`` the wall clock drives the silence checks
+    (for live monitoring; run with a processing-time trigger).
     """
-    b = (beats.where(F.col("device").isNotNull())
-         .withColumn("ts_us", F.unix_micros("ts")).withWatermark("ts", allowed_lateness))
+    if clock not in ("event", "processing"):
+        raise ValueError(f"unknown clock {clock!r}")
+    b = beats.where(F.col("device").isNotNull()).withColumn("ts_us", F.unix_micros("ts"))
+    if clock == "event":
+        b = b.withWatermark("ts", allowed_lateness)
+    timeout = GroupStateTimeout.EventTimeTimeout if clock == "event" else GroupStateTimeout.ProcessingTimeTimeout
     events = b.groupBy("device").applyInPandasWithState(
-        make_monitor(rules), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        make_monitor(rules, clock), EVENT_SCHEMA, STATE_SCHEMA, "append", timeout)
     return events.select("device", F.timestamp_micros("ts_us").alias("ts"), "event", "message")
 
 
