@@ -52,3 +52,26 @@ def geohash(lat: Column, lon: Column, precision: int = 7) -> Column:
                       (F.shiftright(z, 5 * (precision - 1 - k)).bitwiseAND(F.lit(31)) + 1).cast("int"), F.lit(1))
              for k in range(precision)]
     return F.concat(*chars)
+
+
+def with_geohash(df, lat: str, lon: str, name: str, precision: int = 7):
+    """Add ``name``: the geohash of columns ``lat``/``lon``, computed in staged projections.
+
+    Each stage is its own column, so the cell indices and the bit-spreading steps
+    are computed once per row (a single nested expression would repeat them).
+    """
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    d = (df.withColumn("_gx", _cell_index(F.col(lon), -180.0, 360.0, lon_bits))
+         .withColumn("_gy", _cell_index(F.col(lat), -90.0, 180.0, lat_bits)))
+    for shift, mask in _SPREAD:
+        d = (d.withColumn("_gx", F.shiftleft(F.col("_gx"), shift).bitwiseOR(F.col("_gx")).bitwiseAND(F.lit(mask)))
+             .withColumn("_gy", F.shiftleft(F.col("_gy"), shift).bitwiseOR(F.col("_gy")).bitwiseAND(F.lit(mask))))
+    if total % 2 == 1:
+        d = d.withColumn("_gz", F.col("_gx").bitwiseOR(F.shiftleft(F.col("_gy"), 1)))
+    else:
+        d = d.withColumn("_gz", F.shiftleft(F.col("_gx"), 1).bitwiseOR(F.col("_gy")))
+    chars = [F.substr(F.lit(GEOHASH_ALPHABET),
+                      (F.shiftright(F.col("_gz"), 5 * (precision - 1 - k)).bitwiseAND(F.lit(31)) + 1).cast("int"), F.lit(1))
+             for k in range(precision)]
+    return d.withColumn(name, F.concat(*chars)).drop("_gx", "_gy", "_gz")

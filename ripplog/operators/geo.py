@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import geohash
+from ..functions.geo import with_geohash
 from .ranking import top_k
 from ..functions.parse import decimal_number, iso_instant
 
@@ -50,7 +50,7 @@ def parked_filter(fixes: DataFrame, max_speed: float = 1.0) -> DataFrame:
 
 def geohash_key(fixes: DataFrame, precision: int = 7) -> DataFrame:
     """Add ``geohash`` of (lat, lon) and ``location_key`` = vehicle_id@geohash."""
-    return (fixes.withColumn("geohash", geohash(F.col("lat"), F.col("lon"), precision))
+    return (with_geohash(fixes, "lat", "lon", "geohash", precision)
             .withColumn("location_key", F.concat_ws("@", F.col("vehicle_id"), F.col("geohash"))))
 
 
