@@ -49,8 +49,14 @@ def json_kind(node: Column) -> Column:
     return F.schema_of_variant(node)
 
 
-def is_json_object(v: Column) -> Column:
-    """True when the parsed value is a JSON object (false for null or any other JSON value)."""
+def is_json_object(v: Column, text: Column | None = None) -> Column:
+    """True when the parsed value is a JSON object (false for null or any other JSON value).
+
+    Given the source ``text``, the test is whether it parsed and opens with '{' after
+    JSON whitespace, which avoids describing the whole document.
+    """
+    if text is not None:
+        return F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
     return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))
 
 
