@@ -13,7 +13,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     """Create (or reuse) a session configured the way every job here expects.
 
     Times are UTC throughout, AQE re-plans shuffles at run time (coalescing small
-    partitions and splitting skewed join partitions), and the web UI stays off.
+    partitions and splitting skewed join partitions), checkpointed intermediates
+    are removed once nothing refers to them, and the web UI stays off.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -24,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.streaming.stateStore.providerClass",
