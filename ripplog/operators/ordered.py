@@ -120,11 +120,15 @@ def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
 
 
 def with_filled(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                bucket: Column, prefix: str = "filled_", forward: bool = True, inclusive: bool = True) -> DataFrame:
+                bucket: Column, prefix: str = "filled_", forward: bool = True, inclusive: bool = True,
+                previous_prefix: str | None = None) -> DataFrame:
     """Add ``prefix + c``: the nearest non-null ``c`` per key.
 
     ``forward=True`` looks back (latest non-null at or before the row), ``forward=False``
     looks ahead (first non-null at or after it). ``inclusive=False`` skips the row itself.
+    With ``previous_prefix`` (forward, inclusive fills only) the same scan also adds
+    ``previous_prefix + c``: the filled value of the row before (the carried value at
+    a bucket's first row).
     """
     d = _prepare(df, bucket, keys)
     aggs = []
@@ -143,6 +147,14 @@ def with_filled(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     out = j
     for i, c in enumerate(cols):
         out = out.withColumn(prefix + c, F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_c{i}")))
+    if previous_prefix is not None:
+        if not (forward and inclusive):
+            raise ValueError("previous values come with forward, inclusive fills only")
+        wl = Window.partitionBy(*keys, _B).orderBy(*o)
+        first = F.lag(F.lit(1)).over(wl).isNull()
+        for i, c in enumerate(cols):
+            out = out.withColumn(previous_prefix + c,
+                                 F.when(first, F.col(f"_c{i}")).otherwise(F.lag(prefix + c).over(wl)))
     return out.drop(*[f"_c{i}" for i in range(len(cols))], _B)
 
 

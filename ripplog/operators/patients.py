@@ -181,17 +181,19 @@ def installed_devices(intervals: DataFrame, as_of: Column) -> DataFrame:
 
 def patient_vitals(enriched: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Each patient's picture (latest non-null weight, pulse, systolic, diastolic) after
-    every observation, emitted only when it changes (nulls equal)."""
+    every observation, emitted only when it changes (nulls equal).
+
+    One scan gives both the picture after each observation and the one before it.
+    """
     bucket = time_bucket(F.col("observed_at"), bucket_seconds)
     filled = with_filled(enriched.select("patient_id", *OBS_ORDER, *VITALS), ["patient_id"], OBS_ORDER, VITALS,
-                         bucket, "pic_")
-    pic = filled.select("patient_id", *OBS_ORDER, *[F.col(f"pic_{c}").alias(c) for c in VITALS])
-    prev = with_previous(pic, ["patient_id"], OBS_ORDER, VITALS, time_bucket(F.col("observed_at"), bucket_seconds))
+                         bucket, "pic_", previous_prefix="prev_")
     same = None
     for c in VITALS:
-        e = F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+        e = F.col(f"pic_{c}").eqNullSafe(F.col(f"prev_{c}"))
         same = e if same is None else same & e
-    return prev.where(~same).select("partition", "offset", "patient_id", "observed_at", *VITALS)
+    return filled.where(~same).select("partition", "offset", "patient_id", "observed_at",
+                                      *[F.col(f"pic_{c}").alias(c) for c in VITALS])
 
 
 def bp_alarm(enriched: DataFrame, modes=("edge", "level"), systolic_max: int = 150, diastolic_max: int = 100,

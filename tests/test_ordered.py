@@ -55,3 +55,13 @@ def test_count_below_brute_force(spark):
     got = {r.id: r.n for r in count_below(pdf, rdf, ["topic", "partition"], "at", "offset", "n", ["id"], 16).collect()}
     for topic, p, a, i in pts:
         assert got[i] == sum(1 for t, q, o in rows if q == p and o < a)
+
+
+def test_fill_with_previous_in_one_scan(spark, data):
+    b = offset_bucket(F.col("o"), 7)
+    w = Window.partitionBy("k").orderBy("o")
+    ref = data.select("k", "o", F.last("v", True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("f"))
+    ref = ref.withColumn("p", F.lag("f").over(Window.partitionBy("k").orderBy("o")))
+    got = with_filled(data, ["k"], ["o"], ["v"], b, "f_", previous_prefix="p_").select(
+        "k", "o", F.col("f_v").alias("f"), F.col("p_v").alias("p"))
+    assert sorted(map(tuple, ref.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
