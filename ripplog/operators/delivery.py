@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import is_json_object, iso_instant, json_number, json_string, json_value
-from .ordered import count_below, with_running_sum
+from .ordered import count_between, with_running_sum
 
 # Observation types a device event may carry.
 OBSERVATION_TYPES = ["weight", "bloodPressure"]
@@ -179,11 +179,11 @@ def delivery_guarantee_audit(deliveries: DataFrame, log: DataFrame) -> DataFrame
     ranges = per_rec.groupBy("run", "topic", "partition").agg(
         F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi"),
         F.sum(F.col("_n") - 1).alias("_dup"))
-    lo = count_below(ranges, data, ["topic", "partition"], "_lo", "offset", "_below_lo", ["run", "topic", "partition"])
-    both = count_below(lo, data, ["topic", "partition"], "_hi", "offset", "_below_hi", ["run", "topic", "partition"])
+    both = count_between(ranges, data, ["topic", "partition"], "_lo", "_hi", "offset", "_expected",
+                         ["run", "topic", "partition"])
     got = delivered_data.groupBy("run", "topic", "partition").agg(F.count(F.lit(1)).alias("_got"))
     per_part = both.join(got, ["run", "topic", "partition"], "left").select(
-        "run", (F.col("_below_hi") - F.col("_below_lo") - F.coalesce(F.col("_got"), F.lit(0))).alias("_missing"), "_dup")
+        "run", (F.col("_expected") - F.coalesce(F.col("_got"), F.lit(0))).alias("_missing"), "_dup")
     out = per_part.groupBy("run").agg(F.sum("_missing").cast("bigint").alias("missing"),
                                       F.sum("_dup").cast("bigint").alias("duplicated"))
     g = (F.when((F.col("missing") == 0) & (F.col("duplicated") == 0), "exactly_once")

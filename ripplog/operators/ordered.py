@@ -201,3 +201,21 @@ def count_below(points: DataFrame, rows: DataFrame, keys: Sequence[str], at: str
     cond = [points[c].eqNullSafe(found[f"_p{i}"]) for i, c in enumerate(point_id)]
     out = points.join(found, cond, "left").drop(*[f"_p{i}" for i in range(len(point_id))])
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
+
+
+def count_between(spans: DataFrame, rows: DataFrame, keys: Sequence[str], lo: str, hi: str, value: str,
+                  name: str, span_id: Sequence[str], bucket_size: int = 1 << 20) -> DataFrame:
+    """Add ``name`` to ``spans``: how many ``rows`` of the same key have ``lo <= value < hi``.
+
+    Both boundaries of every span are counted in one pass over the rows.
+    """
+    ends = (spans.select(*keys, *[c for c in span_id if c not in keys], F.col(lo).alias("_at"),
+                         F.lit(0).alias("_end"))
+            .unionByName(spans.select(*keys, *[c for c in span_id if c not in keys], F.col(hi).alias("_at"),
+                                      F.lit(1).alias("_end"))))
+    counted = count_below(ends, rows, keys, "_at", value, "_below", [*span_id, "_end"], bucket_size)
+    per_span = counted.groupBy(*span_id).agg(
+        (F.sum(F.when(F.col("_end") == 1, F.col("_below")).otherwise(-F.col("_below")))).alias(name))
+    out = spans.join(per_span.select(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(span_id)], name),
+                     [spans[c] == F.col(f"_s{i}") for i, c in enumerate(span_id)], "left")
+    return out.drop(*[f"_s{i}" for i in range(len(span_id))])

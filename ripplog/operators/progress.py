@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .log import end_offsets
-from .ordered import (
-    count_below, time_bucket, with_filled, with_previous, with_running_max,
-)
+from .ordered import count_between, time_bucket, with_filled, with_previous, with_running_max
 
 GTP = ["group", "topic", "partition"]
 
@@ -105,10 +103,9 @@ def replay_backlog(commits: DataFrame, records: DataFrame, at: Column) -> DataFr
     plan = offset_reset(commits, records, ["datetime"], at)
     cur = current_offsets(commits)
     span = plan.join(cur, GTP).select(*GTP, "new_offset", "current_offset")
-    lo = count_below(span, records, ["topic", "partition"], "new_offset", "offset", "_below_lo", GTP)
-    both = count_below(lo, records, ["topic", "partition"], "current_offset", "offset", "_below_hi", GTP)
-    replayed = F.when(F.col("current_offset") > F.col("new_offset"),
-                      F.col("_below_hi") - F.col("_below_lo")).otherwise(F.lit(0))
+    both = count_between(span, records, ["topic", "partition"], "new_offset", "current_offset", "offset", "_inside",
+                         GTP)
+    replayed = F.when(F.col("current_offset") > F.col("new_offset"), F.col("_inside")).otherwise(F.lit(0))
     return (both.withColumn("_n", replayed).groupBy("group", "topic")
             .agg(F.sum("_n").cast("bigint").alias("replayed"), F.count_if(F.col("_n") > 0).alias("partitions")))
 

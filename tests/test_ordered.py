@@ -65,3 +65,19 @@ def test_fill_with_previous_in_one_scan(spark, data):
     got = with_filled(data, ["k"], ["o"], ["v"], b, "f_", previous_prefix="p_").select(
         "k", "o", F.col("f_v").alias("f"), F.col("p_v").alias("p"))
     assert sorted(map(tuple, ref.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+
+
+def test_count_between_brute_force(spark):
+    from ripplog.operators.ordered import count_between
+    rnd = random.Random(9)
+    rows = [("t", rnd.randint(0, 1), rnd.randint(0, 200)) for _ in range(200)]
+    spans = []
+    for i in range(20):
+        a, b = sorted([rnd.randint(-5, 210), rnd.randint(-5, 210)])
+        spans.append(("t", i % 2, a, b, i))
+    rdf = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    sdf = spark.createDataFrame(spans, "topic string, partition int, lo long, hi long, id int")
+    got = {r.id: r.n for r in count_between(sdf, rdf, ["topic", "partition"], "lo", "hi", "offset", "n", ["id"], 16)
+           .collect()}
+    for _, p, a, b, i in spans:
+        assert got[i] == sum(1 for _, q, o in rows if q == p and a <= o < b)
