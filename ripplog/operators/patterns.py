@@ -7,10 +7,15 @@ order with the bucketed scans, so one busy patient is not one task.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .ordered import time_bucket, with_filled, with_running_sums
+from .liveness import latest_beat
+from .log import day_of
+from .ordered import time_bucket, with_filled, with_next, with_running_sums
 
 # A starter knowledge base of common vital-sign warning rules:
 # (pattern_id, vital, kind, threshold, readings, window_hours, description).
@@ -113,9 +118,6 @@ def device_daily_features(beats: DataFrame, dead_letters: DataFrame, warn_s: flo
                           fail_s: float = 3 * 3600, bucket_seconds: int = 3600) -> DataFrame:
     """Per device and UTC day: beats, longest silence (hours), silences over the warning and
     failure tiers (each charged to the day its silence starts) and unreadable events."""
-    from .liveness import latest_beat
-    from .log import day_of
-    from .ordered import with_next
     as_of = latest_beat(beats)
     nb = with_next(beats, ["device"], ["ts"], ["ts"], time_bucket(F.col("ts"), bucket_seconds))
     gap = (F.coalesce(F.unix_micros("next_ts"), F.unix_micros(as_of)) - F.unix_micros("ts")) / F.lit(1e6)
@@ -148,10 +150,6 @@ def device_failure_prediction(daily: DataFrame, holdout_days: int = 2):
     failure-tier silence the next day) and at_risk (risk >= 0.5); held_out has the
     held-out days' labels and predictions for measuring accuracy.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
     labelled = failure_training_set(daily)
     last_labelled = labelled.select(F.max("day")).first()[0]
     cut = F.date_sub(F.lit(last_labelled), holdout_days - 1)
