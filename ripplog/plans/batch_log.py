@@ -132,7 +132,8 @@ def compact_with_retention(spark: SparkSession, root: str) -> DataFrame:
 def retention_filter(spark: SparkSession, root: str) -> DataFrame:
     """user-events records surviving 3-day and 100,000-byte retention."""
     use_utc(spark)
-    recs = topic_records(spark, root, "user-events", ["timestamp", "value"]).drop("topic")
+    # Read by the time rule and by the size scan: de-duplicate once.
+    recs = materialize(topic_records(spark, root, "user-events", ["timestamp", "value"]).drop("topic"))
     return log.retention_filter(recs, max_age_s=3 * 86400, max_bytes=100_000).select("partition", "offset", "timestamp")
 
 
