@@ -162,7 +162,8 @@ def last_stable_offsets(spark: SparkSession, root: str) -> DataFrame:
 def key_order_audit(spark: SparkSession, root: str) -> DataFrame:
     """Whether every user-events key sits in one partition, in send order."""
     use_utc(spark)
-    recs = topic_records(spark, root, "user-events", ["timestamp", "key"])
+    # The previous-record scan reads its input twice: de-duplicate once.
+    recs = materialize(topic_records(spark, root, "user-events", ["timestamp", "key"]))
     return log.key_order_audit(recs).select("key", "partitions", "inversions", "records", "ordered")
 
 
