@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplog.llm import chat_format, language_id, mixing, packing, quality_rules, simhash, token_counts, toxicity
+from ripplog.llm import (
+    chat_format, language_id, mixing, packing, quality_rules, simhash, suffix_dedup, token_counts, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,7 +77,8 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), F.octet_length("text"))
 
 
-def _mixed(docs: DataFrame) -> DataFrame:
+def mixed(docs: DataFrame) -> DataFrame:
+    """Documents sampled by source, language and topic, as a struct column beside these."""
     attributes = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(F.col("text"))}
     return mixing.mix(docs, attributes, mixing.blank_separated_words(F.col("text")))
 
@@ -83,7 +86,7 @@ def _mixed(docs: DataFrame) -> DataFrame:
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Documents sampled towards more even sources, languages and topics, with the probability of each."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
-    return _mixed(docs).select("row.doc_id", "source", "lang", "topic", F.col("tokens").cast("bigint").alias("tokens"), "probability")
+    return mixed(docs).select("row.doc_id", "source", "lang", "topic", F.col("tokens").cast("bigint").alias("tokens"), "probability")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
@@ -97,3 +100,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(spelled, 256).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and spans of every document that repeat any 400-byte string of the corpus, and a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeats(_table(spark, folder, "documents"), length=400)
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
