@@ -130,16 +130,18 @@ class Levels:
         near = np.searchsorted(theirs, anchors, "right") - np.searchsorted(theirs, anchors, "left")
         return equal, near > equal
 
-    def add(self, keys: np.ndarray, found: np.ndarray, batch: int) -> None:
-        """Scan the sorted, distinct keys of a batch against all levels, marking matches on both sides."""
-        found = found | self._scan(keys, keys)[1] * np.uint8(CONTESTED) | np.uint8(FIRST)
+    def add(self, keys: np.ndarray, found: np.ndarray, batch: np.ndarray) -> None:
+        """Scan new batches' sorted keys against each other and all levels, marking matches on both sides."""
+        equal, contested = self._scan(keys, keys)
+        first = np.searchsorted(keys, keys, "left") == np.arange(len(keys))
+        found = found | (equal > 1) * np.uint8(REPEATED) | contested * np.uint8(CONTESTED) | first * np.uint8(FIRST)
         for level in self.levels:
             equal, contested = self._scan(keys, level[0])
             found |= (equal > 0) * np.uint8(REPEATED) | contested * np.uint8(CONTESTED)
             found[equal > 0] &= np.uint8(255 - FIRST)
             equal, contested = self._scan(level[0], keys)
             level[1] |= (equal > 0) * np.uint8(REPEATED) | contested * np.uint8(CONTESTED)
-        level = [keys, found, np.full(len(keys), batch)]
+        level = [keys, found, batch]
         while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
             both = [np.concatenate(pair) for pair in zip(self.levels.pop(), level)]
             order = np.argsort(both[0], kind="stable")
@@ -231,8 +233,16 @@ def _index(keyed: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges: dict[int, Levels] = {}
         for arrived in batches:
-            for key_range, batch, keys, found in zip(*(arrived.column(i).to_pylist() for i in range(4))):
-                ranges.setdefault(key_range, Levels()).add(np.frombuffer(keys, np.uint64), np.frombuffer(found, np.uint8), batch)
+            of, batch = (arrived.column(i).to_numpy() for i in (0, 1))
+            packed, marks = arrived.column(2).to_pylist(), arrived.column(3).to_pylist()
+            edges = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
+            for start, end in zip(edges, edges[1:]):
+                if start < end:
+                    keys = np.frombuffer(b"".join(packed[start:end]), np.uint64)
+                    found = np.frombuffer(b"".join(marks[start:end]), np.uint8)
+                    owners = np.repeat(batch[start:end], [len(m) for m in marks[start:end]])
+                    order = np.argsort(keys, kind="stable")
+                    ranges.setdefault(int(of[start]), Levels()).add(keys[order], found[order], owners[order])
         for levels in ranges.values():
             rows = list(levels.matched())
             yield pa.record_batch(
