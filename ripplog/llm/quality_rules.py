@@ -189,10 +189,12 @@ def learn_rules(
         .orderBy(F.xxhash64("id"), "id").limit(max_labelled)
     )
     wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    texts = wanted.select("id", "label", text_statistics("text").alias("stats"))
-    table = texts.filter(~fails_base_limits(F.col("stats"))).select("id", "label", *(c.alias(n) for n, c in features(F.col("stats")).items())).toPandas()
-    table = table.sort_values("id", kind="stable", ignore_index=True)
-    names = list(table.columns[2:])
+    stats = F.col("stats")
+    measured = wanted.select("id", "label", text_statistics("text").alias("stats"))
+    # Failed texts leave after collection: Spark would move such a filter, and the statistics, before the join.
+    table = measured.select("id", "label", fails_base_limits(stats).alias("failed"), *(c.alias(n) for n, c in features(stats).items())).toPandas()
+    table = table[~table["failed"].astype(bool)].sort_values("id", kind="stable", ignore_index=True)
+    names = list(table.columns[3:])
     return cover(names, table[names].to_numpy(float), (table["label"] == 0).to_numpy())
 
 
