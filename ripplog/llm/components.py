@@ -23,7 +23,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest reachable node (``root``) of every ``node`` that has a link.
+    """The smallest reachable node (``root``) of every ``node`` that reaches a smaller one than itself.
 
     ``links`` has columns ``a`` and ``b``; links of a node to itself and null ends are ignored.
     Large-star and small-star steps alternate until every node links straight to its root.

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ripplog.llm.batches import use_small_batches
+
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals"]
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 3
@@ -184,6 +186,7 @@ def learn_rules(
     Their statistics, not their texts, reach Spark's driver. Texts that fail the base limits
     are rejected anyway and teach nothing.
     """
+    use_small_batches(docs.sparkSession)
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
         .orderBy(F.xxhash64("id"), "id").limit(max_labelled)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ripplog.llm.batches import use_small_batches
 from ripplog.llm.components import components
 from ripplog.session import materialize
 
@@ -167,6 +168,7 @@ def near_duplicates(
 
     The component is the smallest id that links of at most ``distance`` bits reach, the document included.
     """
+    use_small_batches(docs.sparkSession)
     printed = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(shingle)(text_col).alias("print")))
     nodes = printed.groupBy("print").agg(F.min("id").alias("first"))
     roots = components(near_fingerprints(nodes.select("print"), distance)).withColumnRenamed("node", "print")

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
+from ripplog.llm.batches import use_small_batches
 from ripplog.session import fresh_dir, materialize
 
 BATCH_BYTES = 4_000_000
@@ -254,14 +255,18 @@ def _index(keyed: DataFrame) -> DataFrame:
     return matched.groupBy("batch").agg(F.collect_list(F.struct("keys", "found")).alias("parts"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, as_text: bool = False,
+) -> DataFrame:
     """Each document's id, ``n_bytes``, removed ``spans`` and the remaining bytes as ``kept``.
 
     A span is a maximal run of removed bytes, with its ``start`` and ``size``. The stored batches
     stay in the shared folder of the session, from which the result is read. ``id_col`` may be a
-    struct of several columns that are to stay with the text.
+    struct of several columns that are to stay with the text. With ``as_text``, ``kept`` is a string
+    without the parts of characters that a cut has split.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     folder = fresh_dir(spark, "text-batches")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows.mapInArrow(_store, "batch bigint, docs binary").write.parquet(folder)
@@ -310,7 +315,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     edge = ~whole & (found & CONTESTED > 0)
                     starts = _each(runs.first[edge], runs.last[edge])
                     starts = starts[equal.of(rolling.prints(starts, starts + length)) & REPEATED > 0]
-                    yield _documents(ids, text, bounds, np.concatenate([runs.first[whole], starts]), np.concatenate([runs.last[whole], starts]) + length)
+                    first, last = (np.concatenate([ends[whole], starts]) for ends in (runs.first, runs.last))
+                    yield _documents(ids, text, bounds, first, last + length, as_text)
 
     runs = materialize(_index(stored.mapInArrow(send_runs, keyed_schema)))
     with_runs = stored.join(runs, "batch", "left").select("batch", "docs", "parts")
@@ -319,17 +325,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     span = StructType([StructField("start", LongType()), StructField("size", LongType())])
     schema = StructType([
         StructField("id", rows.schema["id"].dataType), StructField("n_bytes", LongType()),
-        StructField("spans", ArrayType(span)), StructField("kept", BinaryType())])
+        StructField("spans", ArrayType(span)), StructField("kept", StringType() if as_text else BinaryType())])
     return found.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
-@F.arrow_udf(StringType())
-def whole_characters(kept: pa.Array) -> pa.Array:
-    """Remaining bytes as text, without the parts of characters that a cut has split."""
-    return pa.array([None if b is None else b.decode(errors="ignore") for b in kept.to_pylist()], pa.string())
 
-
-def _documents(ids: pa.Array, text: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def _documents(ids: pa.Array, text: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, as_text: bool) -> pa.RecordBatch:
     """Cut the intervals from ``starts`` to ``ends`` out of the documents of a slice."""
     steps = np.bincount(starts, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1)
     removed = np.cumsum(steps[:-1]) > 0
@@ -343,6 +344,7 @@ def _documents(ids: pa.Array, text: np.ndarray, bounds: np.ndarray, starts: np.n
         else:
             spans.append([])
             kept.append(text[start:end].tobytes())
+    remaining = pa.array([b.decode(errors="ignore") for b in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())]))
     return pa.record_batch(
-        [ids, pa.array(np.diff(bounds)), pa.array(spans, span_type), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
+        [ids, pa.array(np.diff(bounds)), pa.array(spans, span_type), remaining], ["id", "n_bytes", "spans", "kept"])
