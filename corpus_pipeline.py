@@ -31,9 +31,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 400 bytes that occur more than once. Documents of which nothing remains go."""
     others = [c for c in docs.columns if c != "text"]
-    cleaned = suffix_dedup.remove_repeats(docs.select(F.struct(*others).alias("row"), "text"), id_col="row", length=400)
+    cleaned = suffix_dedup.remove_repeats(docs.select(F.struct(*others).alias("row"), "text"), id_col="row", length=400, as_text=True)
     left = cleaned.filter((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
-    texts = left.select("row.*", suffix_dedup.whole_characters("kept").alias("text"))
+    texts = left.select("row.*", F.col("kept").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

@@ -24,7 +24,7 @@ def iso_instant(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """A double read from text, ignoring surrounding spaces and tabs; null when unreadable."""
-    s = F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    s = F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
     plain = F.regexp_replace(s, "[dD]$", "")
     return (F.when(s.rlike(DECIMAL_TEXT), plain.try_cast("double"))
             .when(s.rlike(SPECIAL_DOUBLE), s.try_cast("double")))
@@ -35,8 +35,14 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def json_value(text: Column) -> Column:
-    """The text parsed as JSON into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text parsed as JSON into a VARIANT; null when it is not exactly one JSON document.
+
+    Spark's parser stops at the end of the first document and ignores what follows. Text that is
+    valid both as the only item of an array and as the only field of an object has nothing after it.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(alone, F.try_variant_get(field, "$.v", "variant"))
 
 
 def json_node(v: Column, path: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 WORD_SEPARATORS = r'[\s.?!;:/,"-]+'
 
 # Leading and trailing characters U+0000 to U+0020 are trimmed from a line.
-EDGE_CONTROL = r'^[\x00-\x20]+|[\x00-\x20]+$'
+EDGE_CONTROL = r'^[\x00-\x20]+|[\x00-\x20]+\z'
 
 
 def words(line: Column) -> Column:

@@ -62,12 +62,12 @@ def send_reconcile(receipts: DataFrame, log: DataFrame) -> DataFrame:
     """Per producer run: sent, acknowledged, unconfirmed (offset -1), failed, stored and lost sends.
 
     A send is stored when the log holds a record of its topic with the same key
-    (null equal to null) and value.
+    and value (null equal to null).
     """
     r = receipts.dropDuplicates()
     stored_keys = log.select("topic", "key", "value").dropDuplicates()
     cond = [r["topic"] == stored_keys["topic"], r["key"].eqNullSafe(stored_keys["key"]),
-            r["value"] == stored_keys["value"]]
+            r["value"].eqNullSafe(stored_keys["value"])]
     stored = r.join(stored_keys, cond, "left_semi").withColumn("_stored", F.lit(1))
     success = F.col("name") == "producer_send_success"
     counts = r.withColumn("_s", F.lit(0)).unionByName(stored.drop("_stored").withColumn("_s", F.lit(1)))

@@ -85,9 +85,11 @@ def patient_enrich(obs: DataFrame, intervals: DataFrame, patients: DataFrame,
     observed_at (installed <= t < closed), and that patient's hospital (null if unknown).
 
     The intervals of a device never overlap, so the only candidate is the latest
-    interval starting at or before t: an as-of merge per device finds it.
+    interval starting at or before t: an as-of merge per device finds it. Intervals
+    closed at the time they opened cover no moment and take no part.
     """
-    starts = intervals.select("device_id", F.col("installed_at").alias("_t"), F.lit(0).alias("_kind"),
+    lasting = intervals.where(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("installed_at")))
+    starts = lasting.select("device_id", F.col("installed_at").alias("_t"), F.lit(0).alias("_kind"),
                               F.struct("patient_id", "installed_at", "closed_at").alias("_iv"))
     rows = obs.select("device_id", F.col("observed_at").alias("_t"), F.lit(1).alias("_kind"),
                       F.lit(None).cast(starts.schema["_iv"].dataType).alias("_iv"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .liveness import latest_beat
-from .log import day_of
+from .log import day_of, scalar
 from .ordered import time_bucket, with_filled, with_next, with_running_sums
 
 # A starter knowledge base of common vital-sign warning rules:
@@ -136,10 +136,14 @@ FEATURES = ["beats", "longest_silence_h", "warnings", "failures", "unreadable"]
 
 
 def failure_training_set(daily: DataFrame) -> DataFrame:
-    """Each device-day with its label: whether the device has a failure-tier silence the next day."""
+    """Each device-day with its label: whether the device has a failure-tier silence the next day.
+
+    A device without any beat on the next day fails; days before the last one of the log have a next day.
+    """
+    last_day = scalar(daily, F.max("day"))
     nxt = daily.select("device", F.date_sub("day", 1).alias("day"), (F.col("failures") > 0).alias("_fails_next"))
-    return (daily.join(nxt, ["device", "day"], "inner")
-            .withColumn("label", F.col("_fails_next").cast("double")).drop("_fails_next"))
+    return (daily.where(F.col("day") < last_day).join(nxt, ["device", "day"], "left")
+            .withColumn("label", F.coalesce(F.col("_fails_next"), F.lit(True)).cast("double")).drop("_fails_next"))
 
 
 def device_failure_prediction(daily: DataFrame, holdout_days: int = 2):

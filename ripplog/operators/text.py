@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import words
 from .ordered import time_bucket, with_row_number
-from .ranking import top_k
 
 
 def tokenize(records: DataFrame, value: str = "value") -> DataFrame:
@@ -38,18 +37,13 @@ def count_changelog(tokens: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     return numbered.select("partition", "offset", "position", "word", F.col("_n").cast("string").alias("value"))
 
 
-def approx_word_topk(tokens: DataFrame, k: int = 20, support: float = 0.001) -> DataFrame:
-    """The ``k`` most frequent words with their counts, found without counting every word.
+def approx_word_topk(tokens: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent words with their estimated counts (fewer when there are fewer words).
 
-    A frequent-items pass (``freqItems``, at most ``1/support`` candidates)
-    finds every word whose share exceeds ``support``; only those candidates,
-    plus a few words to fill up a short list, are counted exactly, by a
-    broadcast semi-join whose size is bounded by that candidate limit.
+    A frequent-items sketch tracks at most ``tracked`` words; counts are exact while
+    there are no more distinct words than that.
     """
-    candidates = (tokens.stat.freqItems(["word"], support)
-                  .select(F.explode("word_freqItems").alias("word")))
-    fill = tokens.select("word").limit(k * 20)
-    pool = candidates.unionByName(fill).distinct()
-    counted = (tokens.join(F.broadcast(pool), "word", "left_semi")
-               .groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("est_count")))
-    return top_k(counted, [F.desc("est_count"), F.asc("word")], k).select("word", "est_count")
+    found = tokens.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return (found.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est_count"))
+            .orderBy(F.desc("est_count"), "word"))

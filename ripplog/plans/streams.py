@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import liveness
 from ..operators import patients as pt
 from ..operators.delivery import observation_reason, payment_reason
-from ..operators.liveness import DEFAULT_TIERS, device_status
-from ..operators.log import end_offsets
+from ..operators.liveness import device_status
+from ..operators.log import end_offsets, read_committed
 from ..operators.patients import observation_parse
 from ..session import fresh_dir, materialize, use_utc
 from ..sources.log import distinct_records, read_table, topic_records
@@ -23,9 +24,8 @@ from ..streaming.jobs import (
     first_per_key, lag_table, last_seen_table, latest_row_upserts, observation_stream, payment_ids, route_stream,
     snapshot_of,
 )
-from ..streaming.monitors import MonitorRules, monitor_state, monitor_stream
-from ..streaming.source import distinct_stream, latest_per_key, log_stream, run_available, table_stream
-from ..streaming.stateful import committed_stream, patient_monitor
+from ..streaming.source import distinct_stream, landed_log, latest_per_key, log_stream, run_available, table_stream
+from ..streaming.stateful import committed_stream
 
 LOG_FILE = "topic_records.parquet"
 
@@ -49,36 +49,30 @@ def parking_count_stream(spark: SparkSession, root: str) -> DataFrame:
         F.col("key").alias("location_key"), F.col("value").cast("bigint").alias("count"))
 
 
-def _monitor_run(spark: SparkSession, root: str, name: str, rules) -> DataFrame:
+def _landed(spark: SparkSession, root: str, topics: list[str], name: str) -> DataFrame:
     use_utc(spark)
     work = fresh_dir(spark, name)
-    log = log_stream(spark, root, ["device-heartbeat"], LOG_FILE)
-    beats = log.select(F.col("key").alias("device"), F.col("timestamp").alias("ts"))
-    events = monitor_stream(beats, rules)
-    writer = events.writeStream.outputMode("append").format("parquet").option("path", f"{work}/device-status")
-    run_available(writer, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/device-status")
+    return landed_log(log_stream(spark, root, topics, LOG_FILE), f"{work}/log", f"{work}/checkpoint")
+
+
+def _landed_beats(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return materialize(liveness.heartbeats(_landed(spark, root, ["device-heartbeat"], name).select("timestamp", "key")))
 
 
 def heartbeat_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming OFFLINE/ONLINE alerts (20 s timeout, 5 s checks), read back from the device-status topic."""
-    return _monitor_run(spark, root, "heartbeat-monitor", MonitorRules(20, 5))
+    """OFFLINE/ONLINE alerts (20 s timeout, 5 s checks) over the heartbeats landed so far."""
+    return liveness.heartbeat_events(_landed_beats(spark, root, "heartbeat-monitor"), 20, 5, style="alerts")
 
 
 def device_presence_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming presence: first beat, offline after 60 s (5 s checks), back online."""
-    return _monitor_run(spark, root, "device-presence", MonitorRules(60, 5, announce_first=True, style="presence"))
+    """Presence over the heartbeats landed so far: first beat, offline after 60 s (5 s checks), back online."""
+    beats = _landed_beats(spark, root, "device-presence")
+    return liveness.heartbeat_events(beats, 60, 5, announce_first=True, style="presence")
 
 
 def device_escalation_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming escalation: warning after 2 h, failure after 3 h of silence, back online."""
-    return _monitor_run(spark, root, "device-escalation", MonitorRules(tiers=DEFAULT_TIERS)).select(
-        "device", "ts", "event")
-
-
-def state_recovery_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The per-device state of a heartbeat monitor checkpoint, as a table."""
-    return monitor_state(spark, checkpoint)
+    """Escalation over the heartbeats landed so far: warning after 2 h, failure after 3 h of silence, back online."""
+    return liveness.heartbeat_escalation(_landed_beats(spark, root, "device-escalation"))
 
 
 def _routed(spark, root, topic, reason, good_topic, name):
@@ -159,7 +153,8 @@ def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Consumer lag per group partition kept current from the commit stream."""
     use_utc(spark)
     work = fresh_dir(spark, "lag-monitor")
-    extents = end_offsets(distinct_records(read_table(spark, root, "topic_records"), None, []))
+    # Read in every micro-batch, so computed once.
+    extents = materialize(end_offsets(distinct_records(read_table(spark, root, "topic_records"), None, [])))
     commits = table_stream(spark, root, CONSUMER_COMMITS, "consumer_commits.parquet")
     lag_table(commits, extents, f"{work}/lag", f"{work}/alerts", f"{work}/checkpoint")
     table = spark.read.parquet(f"{work}/lag")
@@ -169,12 +164,8 @@ def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_read_committed(spark: SparkSession, root: str) -> DataFrame:
-    """The orders topic followed as a read-committed stream."""
-    use_utc(spark)
-    work = fresh_dir(spark, "read-committed")
-    out = committed_stream(log_stream(spark, root, ["orders"], LOG_FILE))
-    run_available(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select("partition", "offset", "key", "value")
+    """The orders landed so far as a read-committed consumer sees them."""
+    return read_committed(_landed(spark, root, ["orders"], "read-committed")).select("partition", "offset", "key", "value")
 
 
 def transactional_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -187,42 +178,23 @@ def transactional_publish(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/orders-committed").select("partition", "offset", "timestamp", "key", "value")
 
 
-def _static_intervals(spark, root):
-    # The static side of a stream-static join is re-read every micro-batch: compute it once.
-    ev = pt.install_events(topic_records(spark, root, "device-installation", ["value"]).drop("topic"))
-    return materialize(pt.install_intervals(ev))
-
-
-def enrich_stream(obs: DataFrame, intervals: DataFrame, patients_table: DataFrame) -> DataFrame:
-    """Stream-static enrichment: the install interval of the observation's device covering its time."""
-    iv = intervals.select(F.col("device_id").alias("_dev"), "patient_id", "installed_at", "closed_at")
-    j = obs.join(iv, (obs["device_id"] == iv["_dev"]) & (iv["installed_at"] <= obs["observed_at"])
-                 & (iv["closed_at"].isNull() | (obs["observed_at"] < iv["closed_at"])))
-    return j.drop("_dev", "installed_at", "closed_at").join(
-        patients_table.select("patient_id", "hospital_id"), "patient_id", "left")
+def enrich_landed(log: DataFrame, patients_table: DataFrame) -> DataFrame:
+    """Readings of a landed log with the patient who had the device, from installs in the same log."""
+    values = log.select("topic", "partition", "offset", "value")
+    installs = pt.install_events(values.where(F.col("topic") == "device-installation").drop("topic"))
+    readings = observation_parse(values.where(F.col("topic") == "device-event").drop("topic"))
+    return materialize(pt.patient_enrich(readings, materialize(pt.install_intervals(installs)), patients_table))
 
 
 def stream_patient_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Device-event stream enriched with patient and hospital from the install history."""
-    use_utc(spark)
-    work = fresh_dir(spark, "patient-enrich")
-    obs = observation_parse(distinct_stream(log_stream(spark, root, ["device-event"], LOG_FILE))
-                            .select("partition", "offset", "value"))
-    out = enrich_stream(obs, _static_intervals(spark, root), read_table(spark, root, "patients"))
-    run_available(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select("partition", "offset", "device_id", "observed_at", "patient_id",
-                                                    "hospital_id")
+    """Readings landed so far, enriched with patient and hospital from the installs landed so far."""
+    log = _landed(spark, root, ["device-event", "device-installation"], "patient-enrich")
+    return enrich_landed(log, read_table(spark, root, "patients")).select(
+        "partition", "offset", "device_id", "observed_at", "patient_id", "hospital_id")
 
 
 def patient_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming patient monitor: publishes changed vitals and normal-to-high pressure alarms."""
-    use_utc(spark)
-    work = fresh_dir(spark, "patient-monitor")
-    # Copies of a record repeat its device and time, which the monitor's state counts once.
-    obs = observation_parse(log_stream(spark, root, ["device-event"], LOG_FILE).select("partition", "offset", "value"))
-    enriched = enrich_stream(obs, _static_intervals(spark, root), read_table(spark, root, "patients"))
-    out = patient_monitor(enriched)
-    run_available(out.writeStream.format("parquet").partitionBy("topic").option("path", f"{work}/topics"),
-                  f"{work}/checkpoint")
-    return (spark.read.parquet(f"{work}/topics").where(F.col("topic") == "patient-alarm")
-            .select("patient_id", "device_id", "observed_at", "systolic", "diastolic"))
+    """Normal-to-high blood-pressure alarms over the readings and installs landed so far."""
+    log = _landed(spark, root, ["device-event", "device-installation"], "patient-monitor")
+    alarms = pt.bp_alarm(enrich_landed(log, read_table(spark, root, "patients")), ("edge",))
+    return alarms.select("patient_id", "device_id", "observed_at", "systolic", "diastolic")

@@ -27,9 +27,9 @@ def distinct_records(log: DataFrame, topics: Iterable[str] | None = None,
                      columns: Iterable[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset) of the chosen topics.
 
-    Rows sharing that triple are identical copies, so keeping any one of them is
-    exact. The de-duplication is a hash aggregate with a map-side partial step,
-    so even a record copied very many times costs one row per map task.
+    Rows sharing that triple are identical copies, so distinct rows are distinct
+    records. Comparing whole rows lets Spark use a hash aggregate with a map-side
+    partial step: a record copied very many times costs one row per map task.
     """
     df = log
     if topics is not None:
@@ -37,7 +37,7 @@ def distinct_records(log: DataFrame, topics: Iterable[str] | None = None,
     if columns is not None:
         keep = list(RECORD_ID) + [c for c in columns if c not in RECORD_ID]
         df = df.select(*keep)
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def topic_records(spark: SparkSession, root: str, topic: str, columns: Iterable[str] | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..sources.schemas import TOPIC_RECORDS
+from ..sources.log import distinct_records
+from ..sources.schemas import LOG_COLUMNS, TOPIC_RECORDS
+
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,3 +69,14 @@ def latest_per_key(spark: SparkSession, folder: str, key: str) -> DataFrame:
     cols = [c for c in df.columns if c not in (key, "batch_id")]
     last = df.groupBy(key).agg(F.max(F.struct("batch_id", *cols)).alias("_r"))
     return last.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def landed_log(records: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Append what a log stream holds now to the table in ``folder``, and return all records landed so far.
+
+    Each micro-batch lands once, and copies count once. Jobs that look at neighbouring records (the
+    next heartbeat, the install before a reading) run over this table, so that their results
+    don't depend on how the stream was cut or in which order records arrived.
+    """
+    run_available(records.writeStream.foreachBatch(batch_folder_writer(folder)), checkpoint)
+    return distinct_records(records.sparkSession.read.parquet(folder), None, LOG_COLUMNS)

@@ -10,7 +10,7 @@ from ripplog.sources.log import distinct_records, read_table
 from ripplog.sources.schemas import TOPIC_RECORDS
 from ripplog.streaming import counts, jobs
 from ripplog.streaming.monitors import MonitorRules, monitor_state, run_monitor
-from ripplog.streaming.source import latest_per_key, table_stream
+from ripplog.streaming.source import landed_log, latest_per_key, table_stream
 from ripplog.streaming.stateful import committed_stream
 
 
@@ -83,3 +83,19 @@ def test_snapshot_upserts_in_pieces(spark, sf001):
     want = log.table_snapshot(distinct_records(log_df, None, ["timestamp", "key", "value"]))
     assert sorted(got.collect()) == sorted(want.collect())
     assert os.path.isdir(f"{work}/ckpt")
+
+
+def test_landed_heartbeats_in_offset_order(spark, sf001):
+    """Outages are the same whether the log lands at once or in pieces, late beats included."""
+    log = read_table(spark, sf001, "topic_records").where(F.col("topic") == "device-heartbeat")
+    whole = liveness.heartbeat_events(liveness.heartbeats(log.select("timestamp", "key")), 20, 5, style="alerts")
+    work = _work()
+    offsets = log.stat.approxQuantile("offset", [1 / 3, 2 / 3], 0.01)
+    low = -1
+    for i, high in enumerate([*offsets, float("inf")]):
+        log.where((F.col("offset") > low) & (F.col("offset") <= high)).write.mode("append").parquet(f"{work}/in")
+        stream = table_stream(spark, f"{work}/in", TOPIC_RECORDS)
+        landed = landed_log(stream, f"{work}/log", f"{work}/ckpt")
+        low = high
+    pieces = liveness.heartbeat_events(liveness.heartbeats(landed.select("timestamp", "key")), 20, 5, style="alerts")
+    assert sorted(map(tuple, pieces.collect())) == sorted(map(tuple, whole.collect()))
