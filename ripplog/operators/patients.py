@@ -199,15 +199,16 @@ def patient_vitals(enriched: DataFrame, bucket_seconds: int = 86400) -> DataFram
 
 
 def bp_alarm(enriched: DataFrame, modes=("edge", "level"), systolic_max: int = 150, diastolic_max: int = 100,
-             bucket_seconds: int = 86400) -> DataFrame:
+             bucket_seconds: int = 86400, extra: tuple[str, ...] = ()) -> DataFrame:
     """Blood-pressure alarms: 'edge' on a move from normal (or no reading) to high,
-    'level' on every high reading. High is systolic > 150 or diastolic > 100."""
+    'level' on every high reading. High is systolic > 150 or diastolic > 100.
+    ``extra`` names further columns of the reading to keep."""
     bp = enriched.where((F.col("type") == "bloodPressure") & F.col("systolic").isNotNull()
                         & F.col("diastolic").isNotNull())
     bp = bp.withColumn("_high", (F.col("systolic") > systolic_max) | (F.col("diastolic") > diastolic_max))
     prev = with_previous(bp, ["patient_id"], OBS_ORDER, ["_high"], time_bucket(F.col("observed_at"), bucket_seconds))
     edge = F.col("_high") & ~F.coalesce(F.col("prev__high"), F.lit(False))
-    cols = ["partition", "offset", "patient_id", "observed_at", "systolic", "diastolic"]
+    cols = ["partition", "offset", "patient_id", "observed_at", "systolic", "diastolic", *extra]
     parts = []
     for m in modes:
         cond = edge if m == "edge" else F.col("_high")

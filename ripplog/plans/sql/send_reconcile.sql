@@ -3,7 +3,7 @@ WITH s AS (
   SELECT DISTINCT * FROM send_receipts
 ), st AS (
   SELECT s.*, EXISTS (SELECT 1 FROM topic_records t WHERE t.topic = s.topic AND t.key IS NOT DISTINCT FROM s.key
-                      AND t.value = s.value) AS stored
+                      AND t.value IS NOT DISTINCT FROM s.value) AS stored
   FROM s
 )
 SELECT run, count(*)::BIGINT AS sent,

@@ -165,7 +165,9 @@ def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_read_committed(spark: SparkSession, root: str) -> DataFrame:
     """The orders landed so far as a read-committed consumer sees them."""
-    return read_committed(_landed(spark, root, ["orders"], "read-committed")).select("partition", "offset", "key", "value")
+    orders = _landed(spark, root, ["orders"], "read-committed")
+    columns = ["partition", "offset", "timestamp", "key", "value", "producer_id", "marker"]
+    return read_committed(materialize(orders.select(*columns))).select("partition", "offset", "key", "value")
 
 
 def transactional_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +196,13 @@ def stream_patient_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Normal-to-high blood-pressure alarms over the readings and installs landed so far."""
+    """Normal-to-high blood-pressure alarms over the readings and installs landed so far.
+
+    Readings of one device at one time count once: the first by partition and offset.
+    """
     log = _landed(spark, root, ["device-event", "device-installation"], "patient-monitor")
-    alarms = pt.bp_alarm(enrich_landed(log, read_table(spark, root, "patients")), ("edge",))
+    readings = enrich_landed(log, read_table(spark, root, "patients"))
+    rest = [c for c in readings.columns if c not in ("partition", "offset", "device_id", "observed_at")]
+    first = readings.groupBy("device_id", "observed_at").agg(F.min(F.struct("partition", "offset", *rest)).alias("r"))
+    alarms = pt.bp_alarm(materialize(first.select("device_id", "observed_at", "r.*")), ("edge",), extra=("device_id",))
     return alarms.select("patient_id", "device_id", "observed_at", "systolic", "diastolic")

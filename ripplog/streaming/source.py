@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.log import distinct_records
-from ..sources.schemas import LOG_COLUMNS, TOPIC_RECORDS
+from ..sources.schemas import TOPIC_RECORDS
 
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
@@ -79,4 +79,4 @@ def landed_log(records: DataFrame, folder: str, checkpoint: str) -> DataFrame:
     don't depend on how the stream was cut or in which order records arrived.
     """
     run_available(records.writeStream.foreachBatch(batch_folder_writer(folder)), checkpoint)
-    return distinct_records(records.sparkSession.read.parquet(folder), None, LOG_COLUMNS)
+    return distinct_records(records.sparkSession.read.parquet(folder), None, TOPIC_RECORDS.fieldNames())
