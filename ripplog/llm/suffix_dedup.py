@@ -231,24 +231,30 @@ def _each(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _index(keyed: DataFrame) -> DataFrame:
     """Run every key range's family over its batches, and return to each batch what matched."""
 
+    def matches_of(levels: Levels) -> pa.RecordBatch:
+        rows = list(levels.matched())
+        return pa.record_batch(
+            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
+             pa.array([r[2].tobytes() for r in rows], pa.binary())], ["batch", "keys", "found"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges: dict[int, Levels] = {}
+        """Rows arrive sorted by key range; one range is held at a time."""
+        levels, current = Levels(), None
         for arrived in batches:
             of, batch = (arrived.column(i).to_numpy() for i in (0, 1))
             packed, marks = arrived.column(2).to_pylist(), arrived.column(3).to_pylist()
             edges = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
             for start, end in zip(edges, edges[1:]):
                 if start < end:
+                    if of[start] != current:
+                        yield matches_of(levels)
+                        levels, current = Levels(), of[start]
                     keys = np.frombuffer(b"".join(packed[start:end]), np.uint64)
                     found = np.frombuffer(b"".join(marks[start:end]), np.uint8)
                     owners = np.repeat(batch[start:end], [len(m) for m in marks[start:end]])
                     order = np.argsort(keys, kind="stable")
-                    ranges.setdefault(int(of[start]), Levels()).add(keys[order], found[order], owners[order])
-        for levels in ranges.values():
-            rows = list(levels.matched())
-            yield pa.record_batch(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
-                 pa.array([r[2].tobytes() for r in rows], pa.binary())], ["batch", "keys", "found"])
+                    levels.add(keys[order], found[order], owners[order])
+        yield matches_of(levels)
 
     dealt = keyed.repartition("range").sortWithinPartitions("range", "batch")
     matched = dealt.mapInArrow(scan, "batch bigint, keys binary, found binary")
@@ -329,7 +335,6 @@ def remove_repeats(
     return found.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
-
 def _documents(ids: pa.Array, text: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, as_text: bool) -> pa.RecordBatch:
     """Cut the intervals from ``starts`` to ``ends`` out of the documents of a slice."""
     steps = np.bincount(starts, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1)
