@@ -13,19 +13,17 @@ from pyspark.sql import functions as F
 from ..operators import liveness
 from ..operators import patients as pt
 from ..operators.delivery import observation_reason, payment_reason
-from ..operators.liveness import device_status
 from ..operators.log import end_offsets, read_committed
 from ..operators.patients import observation_parse
 from ..session import fresh_dir, materialize, use_utc
-from ..sources.log import distinct_records, read_table, topic_records
+from ..sources.log import distinct_records, read_table
 from ..sources.schemas import CONSUMER_COMMITS, CONSUMER_DELIVERIES
 from ..streaming import counts
 from ..streaming.jobs import (
-    first_per_key, lag_table, last_seen_table, latest_row_upserts, observation_stream, payment_ids, route_stream,
-    snapshot_of,
+    first_per_key, lag_table, latest_row_upserts, observation_stream, payment_ids, route_stream, snapshot_of,
 )
-from ..streaming.source import distinct_stream, landed_log, latest_per_key, log_stream, run_available, table_stream
-from ..streaming.stateful import committed_stream
+from ..streaming.publish import ORDERS, STATUS, latest_version, publish_committed, publish_device_status, published_rows
+from ..streaming.source import landed_log, latest_per_key, log_stream, table_stream
 
 LOG_FILE = "topic_records.parquet"
 
@@ -143,10 +141,9 @@ def stream_device_status(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = fresh_dir(spark, "device-status")
     log = log_stream(spark, root, ["device-heartbeat"], LOG_FILE)
-    last_seen_table(log.select(F.col("key").alias("device"), F.col("timestamp").alias("ts")), f"{work}/table",
-                    f"{work}/checkpoint")
-    last = latest_per_key(spark, f"{work}/table", "device").select("device", F.col("last_seen").alias("ts"))
-    return device_status(last, 20)
+    beats = log.select(F.col("key").alias("device"), F.col("timestamp").alias("ts"))
+    publish_device_status(beats, f"{work}/status", f"{work}/checkpoint")
+    return latest_version(spark, f"{work}/status", STATUS)
 
 
 def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
@@ -174,10 +171,8 @@ def transactional_publish(spark: SparkSession, root: str) -> DataFrame:
     """Committed order records copied to an output folder, each micro-batch atomically."""
     use_utc(spark)
     work = fresh_dir(spark, "transactional-publish")
-    out = committed_stream(log_stream(spark, root, ["orders"], LOG_FILE))
-    run_available(out.writeStream.format("parquet").option("path", f"{work}/orders-committed"),
-                  f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/orders-committed").select("partition", "offset", "timestamp", "key", "value")
+    publish_committed(log_stream(spark, root, ["orders"], LOG_FILE), f"{work}/orders-committed", f"{work}/checkpoint")
+    return published_rows(spark, f"{work}/orders-committed", ORDERS).select("partition", "offset", "timestamp", "key", "value")
 
 
 def enrich_landed(log: DataFrame, patients_table: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ripplog.operators import liveness, log, text
 from ripplog.sources.log import distinct_records, read_table
 from ripplog.sources.schemas import TOPIC_RECORDS
-from ripplog.streaming import counts, jobs
+from ripplog.streaming import counts, jobs, publish
 from ripplog.streaming.monitors import MonitorRules, monitor_state, run_monitor
 from ripplog.streaming.source import landed_log, latest_per_key, table_stream
-from ripplog.streaming.stateful import committed_stream
 
 
 def _pieces(df, order_col, n):
@@ -57,19 +58,69 @@ def test_heartbeat_monitor_restart_remembers_devices(spark, sf001):
     assert state.count() == liveness.heartbeats(log_df).select("device").distinct().count()
 
 
-def test_read_committed_stream_in_pieces(spark, sf001):
+def test_committed_records_published_in_pieces(spark, sf001, monkeypatch):
+    """A failure before a batch is listed leaves nothing of it visible, and its repetition adds no row twice."""
     log_df = read_table(spark, sf001, "topic_records").where("topic = 'orders'")
     work = _work()
-    for part in _pieces(log_df, "offset", 4):
+    list_batch = publish.list_batch
+
+    def fail(*args):
+        raise RuntimeError("stopped before the batch is listed")
+
+    def run():
+        stream = table_stream(spark, f"{work}/in", TOPIC_RECORDS)
+        publish.publish_committed(stream, f"{work}/out", f"{work}/ckpt")
+
+    def published():
+        return sorted(publish.published_rows(spark, f"{work}/out", publish.ORDERS).select("partition", "offset", "key", "value").collect())
+
+    for i, part in enumerate(_pieces(log_df, "offset", 3)):
         part.write.mode("append").parquet(f"{work}/in")
-        out = committed_stream(table_stream(spark, f"{work}/in", TOPIC_RECORDS, max_files_per_trigger=1))
-        q = (out.writeStream.format("parquet").option("path", f"{work}/out")
-             .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start())
-        q.awaitTermination()
-    got = spark.read.parquet(f"{work}/out").select("partition", "offset", "key", "value")
+        if i == 1:
+            before = published()
+            monkeypatch.setattr(publish, "list_batch", fail)
+            with pytest.raises(StreamingQueryException):
+                run()
+            assert published() == before
+            monkeypatch.setattr(publish, "list_batch", list_batch)
+        run()
     recs = distinct_records(log_df, None, ["key", "value", "producer_id", "marker"]).drop("topic")
     want = log.read_committed(recs).select("partition", "offset", "key", "value")
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert published() == sorted(want.collect())
+
+
+def test_late_record_of_a_decided_transaction(spark):
+    work = _work()
+    rows = [  # offset, producer, marker
+        [(1, 7, None), (2, 7, "COMMIT"), (3, 8, None), (4, None, None)],
+        [(0, 7, None), (1, 7, None)],
+        [(5, 8, "ABORT")],
+    ]
+    seen = []
+    for piece in rows:
+        values = [("orders", 0, o, "2026-03-01 00:00:00", f"k{o}", "v", p, m) for o, p, m in piece]
+        df = spark.createDataFrame(values, "topic string, partition int, offset long, t string, key string, value string, producer_id long, marker string")
+        df = df.withColumn("timestamp", F.to_timestamp("t"))
+        df.select([F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in TOPIC_RECORDS]).write.mode("append").parquet(f"{work}/in")
+        publish.publish_committed(table_stream(spark, f"{work}/in", TOPIC_RECORDS), f"{work}/out", f"{work}/ckpt")
+        seen.append(sorted(r.offset for r in publish.published_rows(spark, f"{work}/out", publish.ORDERS).collect()))
+    assert seen == [[1], [0, 1], [0, 1, 4]]
+
+
+def test_device_status_after_each_piece(spark):
+    """A device without new beats goes offline as time passes, and back online with its next beat."""
+    work = _work()
+    seen = []
+    for piece in ([("a", 0), ("b", 5), (None, 9)], [("b", 30)], [("a", 45), ("a", 40)]):
+        df = spark.createDataFrame(piece, "device string, s long")
+        df.select("device", F.timestamp_seconds("s").alias("ts")).write.mode("append").parquet(f"{work}/in")
+        beats = spark.readStream.schema("device string, ts timestamp").parquet(f"{work}/in")
+        publish.publish_device_status(beats, f"{work}/status", f"{work}/ckpt")
+        table = publish.latest_version(spark, f"{work}/status", publish.STATUS)
+        seen.append(sorted((r.device, r.age_s, r.status) for r in table.collect()))
+    assert seen == [[("a", 5, "ONLINE"), ("b", 0, "ONLINE")], [("a", 30, "OFFLINE"), ("b", 0, "ONLINE")],
+                    [("a", 0, "ONLINE"), ("b", 15, "ONLINE")]]
 
 
 def test_snapshot_upserts_in_pieces(spark, sf001):
