@@ -201,3 +201,19 @@ def producer_retry_duplicates(records: DataFrame) -> DataFrame:
                                        F.max("offset").alias("last_offset"),
                                        F.count_distinct("partition").alias("partitions"))
             .where(F.col("copies") >= 2))
+
+
+def payment_settlement(payments: DataFrame) -> DataFrame:
+    """Payments and amount per account (the record key), UTC day and currency, each paymentId charged once.
+
+    ``payments`` holds valid payments only. Of several records with one paymentId the first by
+    timestamp, partition and offset is charged. A missing currency is null.
+    """
+    v = json_value(F.col("value"))
+    read = payments.select(
+        json_string(v, "$.paymentId").alias("payment_id"), "timestamp", "partition", "offset", F.col("key").alias("account"),
+        json_string(v, "$.currency").alias("currency"), json_number(v, "$.amount").alias("amount"))
+    first = read.groupBy("payment_id").agg(
+        F.min(F.struct("timestamp", "partition", "offset", "account", "currency", "amount")).alias("_p"))
+    return first.select("_p.*").groupBy("account", F.to_date("timestamp").alias("day"), "currency").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))

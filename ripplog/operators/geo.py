@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import with_geohash
+from .ordered import time_bucket, with_previous, with_running_sum
 from .ranking import top_k
 from ..functions.parse import decimal_number, iso_instant
 
@@ -40,12 +41,16 @@ def usable(fixes: DataFrame) -> Column:
             & _finite_within(F.col("lon"), 180.0) & _finite_within(F.col("lat"), 90.0))
 
 
-def parked_filter(fixes: DataFrame, max_speed: float = 1.0) -> DataFrame:
-    """Fixes of parked vehicles: speed strictly below ``max_speed`` (negative passes, NaN fails)
-    and finite, in-range coordinates. Rows failing any test are dropped."""
+def is_parked(max_speed: float = 1.0) -> Column:
+    """Speed strictly below ``max_speed`` (negative passes, NaN fails) and finite, in-range coordinates."""
     s = F.col("speed")
     keep = (s < F.lit(max_speed)) & ~F.isnan(s) & _finite_within(F.col("lon"), 180.0) & _finite_within(F.col("lat"), 90.0)
-    return fixes.where(F.coalesce(keep, F.lit(False)))
+    return F.coalesce(keep, F.lit(False))
+
+
+def parked_filter(fixes: DataFrame, max_speed: float = 1.0) -> DataFrame:
+    """Fixes of parked vehicles. Rows failing any test of ``is_parked`` are dropped."""
+    return fixes.where(is_parked(max_speed))
 
 
 def geohash_key(fixes: DataFrame, precision: int = 7) -> DataFrame:
@@ -77,3 +82,28 @@ def gps_quality_report(fixes: DataFrame, max_speed: float = 1.0) -> DataFrame:
         F.count_if(ok & ~parked).alias("moving"),
         F.count_if(~ok).alias("unusable"),
     )
+
+
+def parking_visits(fixes: DataFrame, max_speed: float = 1.0, bucket_seconds: int = 3600) -> DataFrame:
+    """Where each vehicle stood, from when to when: runs of successive parked fixes in one geohash cell.
+
+    A moving fix (a speed of at least ``max_speed``, whatever its coordinates) or one parked in another
+    cell ends a visit; a pause doesn't. Fixes without a time, and those neither parked nor moving, are ignored.
+    Each visit carries the position of its first fix.
+    """
+    order = ["ts", "partition", "offset"]
+    moving = (F.col("speed") >= F.lit(max_speed)) & ~F.isnan("speed")
+    seen = fixes.where(F.col("ts").isNotNull()).withColumn("_parked", is_parked(max_speed)).where(F.col("_parked") | moving)
+    # Moving fixes may have any coordinates, so they are left out of the cells' arithmetic.
+    placed = seen.select("vehicle_id", *order, "_parked", *[F.when(F.col("_parked"), F.col(c)).alias(c) for c in ("lat", "lon")])
+    cells = with_geohash(placed, "lat", "lon", "geohash", 7).select(
+        "vehicle_id", *order, F.when(F.col("_parked"), F.col("geohash")).alias("geohash"))
+    bucket = time_bucket(F.col("ts"), bucket_seconds)
+    before = with_previous(cells, ["vehicle_id"], order, ["geohash"], bucket)
+    starts = (~F.col("geohash").eqNullSafe(F.col("prev_geohash"))).cast("bigint")
+    runs = with_running_sum(before, ["vehicle_id"], order, starts, bucket, "_visit")
+    visits = runs.where(F.col("geohash").isNotNull()).groupBy("vehicle_id", "_visit").agg(
+        F.min(F.struct(*order, "geohash")).alias("_first"), F.max("ts").alias("left_at"), F.count(F.lit(1)).alias("fixes"))
+    seconds = F.floor((F.unix_micros("left_at") - F.unix_micros("_first.ts")) / F.lit(1_000_000)).cast("bigint")
+    return visits.select("_first.partition", "_first.offset", "vehicle_id", "_first.geohash", F.col("_first.ts").alias("arrived_at"),
+                         "left_at", seconds.alias("seconds"), "fixes")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .log import day_of, scalar
 from .ordered import time_bucket, with_next
 
@@ -139,3 +140,22 @@ def approx_active_devices_daily(records: DataFrame, rsd: float = 0.01) -> DataFr
     """Estimated distinct devices sending heartbeats per UTC day (HyperLogLog++)."""
     return (records.where(F.col("key").isNotNull()).groupBy(day_of(F.col("timestamp")).alias("day"))
             .agg(F.approx_count_distinct("key", rsd).cast("double").alias("est_devices")))
+
+
+def technician_worklist(installed: DataFrame, beats: DataFrame, patients: DataFrame,
+                        tiers: Sequence[tuple[str, float]] = DEFAULT_TIERS) -> DataFrame:
+    """Installed devices silent for longer than a tier, with the patient and hospital to visit.
+
+    The silence runs from the later of the last heartbeat and the install to the latest heartbeat of any
+    device. The level is the longest tier that it exceeds. Devices never heard are listed too.
+    """
+    last = materialize(beats.groupBy("device").agg(F.max("ts").alias("ts")))
+    as_of = latest_beat(last)
+    heard = installed.join(last.select(F.col("device").alias("device_id"), F.col("ts").alias("last_seen")), "device_id", "left")
+    silence = F.unix_micros(as_of) - F.unix_micros(F.greatest("last_seen", "installed_at"))
+    level = F.coalesce(*[F.when(F.col("_us") > F.lit(int(seconds * _US)), F.lit(name))
+                         for name, seconds in sorted(tiers, key=lambda tier: -tier[1])])
+    silent = heard.withColumn("_us", silence).withColumn("level", level).where(F.col("level").isNotNull())
+    return silent.join(patients.select("patient_id", "hospital_id"), "patient_id", "left").select(
+        "device_id", "patient_id", "hospital_id", "installed_at", "last_seen",
+        F.floor(F.col("_us") / F.lit(_US)).cast("bigint").alias("silent_s"), "level")

@@ -239,3 +239,24 @@ def patient_latest_vitals(vitals: DataFrame) -> DataFrame:
     last = vitals.groupBy("patient_id").agg(F.max(F.struct(*OBS_ORDER, *VITALS)).alias("_v"))
     return last.select("patient_id", F.col("_v.observed_at").alias("updated_at"),
                        *[F.col(f"_v.{c}").alias(c) for c in VITALS])
+
+
+def nurse_dashboard(enriched: DataFrame, assignments: DataFrame, patients: DataFrame,
+                    systolic_max: int = 150, diastolic_max: int = 100) -> DataFrame:
+    """Every nurse's current patients with hospital, latest vitals, blood-pressure state and alarms so far.
+
+    Patients without readings appear with null vitals and no alarms. ``high_now`` judges the last
+    complete blood-pressure reading.
+    """
+    current = assignments.where(F.col("unassigned_at").isNull()).select("nurse_id", "patient_id").distinct()
+    readings = enriched.join(current.select("patient_id"), "patient_id", "left_semi")
+    high = (F.col("systolic") > systolic_max) | (F.col("diastolic") > diastolic_max)
+    complete = F.col("systolic").isNotNull() & F.col("diastolic").isNotNull() & (F.col("type") == "bloodPressure")
+    state = readings.where(complete).groupBy("patient_id").agg(F.max(F.struct(*OBS_ORDER, high.alias("high"))).alias("_s"))
+    alarms = bp_alarm(readings, ("edge",), systolic_max, diastolic_max).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("alarms"), F.max("observed_at").alias("last_alarm_at"))
+    board = current.join(patients.select("patient_id", "hospital_id"), "patient_id", "left")
+    for part in (patient_latest_vitals(patient_vitals(readings)), state.select("patient_id", F.col("_s.high").alias("high_now")), alarms):
+        board = board.join(part, "patient_id", "left")
+    return board.select("nurse_id", "patient_id", "hospital_id", "updated_at", *VITALS, "high_now",
+                        F.coalesce("alarms", F.lit(0).cast("bigint")).alias("alarms"), "last_alarm_at")

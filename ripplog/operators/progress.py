@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .log import end_offsets
-from .ordered import count_between, time_bucket, with_filled, with_previous, with_running_max
+from .ordered import (
+    count_between, offset_bucket, time_bucket, with_filled, with_previous, with_running_max, with_running_sums,
+)
 
 GTP = ["group", "topic", "partition"]
 
@@ -150,3 +152,31 @@ def lag_alert(samples: DataFrame, max_lag: int = 1000, rising_for_s: int = 1800,
         F.col("sampled_at") >= F.col("run__calm_at") + F.make_interval(secs=F.lit(rising_for_s)), F.lit(False))
     out = filled.select(*keys, "sampled_at", "lag", (F.col("lag") > max_lag).alias("above"), rising.alias("rising"))
     return out.where(F.col("above") | F.col("rising"))
+
+
+def unread_retention_loss(commits: DataFrame, records: DataFrame, max_age_s: int = 3 * 86400) -> DataFrame:
+    """Per group partition: unread records, how many of them retention deletes, and when the next ones go.
+
+    Records older than ``max_age_s`` before the latest time in their topic are lost. Transaction markers
+    are never read and don't count. Each group's position is merged into its partition's records, which
+    are counted from the end back, so that no group is paired with every record.
+    """
+    newest = F.broadcast(records.groupBy("topic").agg(F.max("timestamp").alias("_newest")))
+    age = F.make_interval(secs=F.lit(max_age_s))
+    expired = F.col("timestamp") < F.col("_newest") - age
+    is_data = F.col("marker").isNull()
+    log_rows = records.join(newest, "topic").select(
+        "topic", "partition", (-F.col("offset")).alias("_back"), F.lit(0).alias("_kind"), is_data.cast("bigint").alias("_unread"),
+        (is_data & expired).cast("bigint").alias("_expired"),
+        F.when(is_data & ~expired, -F.unix_micros("timestamp")).alias("_left"), F.lit(None).cast("string").alias("group"))
+    places = current_offsets(commits).select(
+        "topic", "partition", (-F.coalesce("current_offset", F.lit(0))).alias("_back"), F.lit(1).alias("_kind"),
+        F.lit(0).cast("bigint").alias("_unread"), F.lit(0).cast("bigint").alias("_expired"),
+        F.lit(None).cast("bigint").alias("_left"), "group")
+    known = places.join(F.broadcast(records.select("topic", "partition").distinct()), ["topic", "partition"], "left_semi")
+    merged = log_rows.unionByName(known)
+    keys, order, bucket = ["topic", "partition"], ["_back", "_kind"], offset_bucket(F.col("_back"))
+    counted = with_running_sums(merged, keys, order, {"unread": F.col("_unread"), "expired": F.col("_expired")}, bucket)
+    timed = with_running_max(counted, keys, order, F.col("_left"), bucket, "_next")
+    return timed.where(F.col("_kind") == 1).select(
+        *GTP, "unread", "expired", (F.timestamp_micros(-F.col("_next")) + age).alias("next_loss_at"))

@@ -86,6 +86,12 @@ def parking_hotspots_topk(spark: SparkSession, root: str) -> DataFrame:
     return geo.parking_hotspots_topk(_keyed_fixes(spark, root), 10)
 
 
+def parking_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Where each vehicle stood, from when to when."""
+    # The scans for the fix before and for the visit's number read their input twice: parse once.
+    return geo.parking_visits(materialize(_fixes(spark, root)))
+
+
 def gps_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle: parked, moving and unusable GPS lines."""
     return geo.gps_quality_report(_fixes(spark, root))

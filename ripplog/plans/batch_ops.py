@@ -68,6 +68,12 @@ def lag_alert(spark: SparkSession, root: str) -> DataFrame:
     return progress.lag_alert(materialize(consumer_lag_history(spark, root)), 1000, 1800)
 
 
+def unread_retention_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Records that three-day retention deletes before a consumer group has read them."""
+    commits = _commits(spark, root)
+    return progress.unread_retention_loss(commits, materialize(_log_positions(spark, root, ("timestamp", "marker"))))
+
+
 def _device_events(spark, root):
     use_utc(spark)
     return topic_records(spark, root, "device-event", ["timestamp", "value"]).drop("topic")
@@ -95,6 +101,19 @@ def poison_pill_split(spark: SparkSession, root: str) -> DataFrame:
         .select("partition", "offset", "route", "reason", "value")
 
 
+def payment_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per account, day and currency, each charged once.
+
+    Unreadable payments are set aside under payments-dlq, with their source position and reason.
+    """
+    use_utc(spark)
+    recs = topic_records(spark, root, "payments", ["timestamp", "key", "value"]).drop("topic")
+    routed = delivery.dead_letter_split(recs, delivery.payment_reason(F.col("value")), "payments", "processed")
+    folder = fresh_dir(spark, "payments-routed")
+    routed.withColumn("source_topic", F.lit("payments")).write.partitionBy("target_topic").parquet(folder)
+    return delivery.payment_settlement(spark.read.parquet(folder).where(F.col("target_topic") == "payments"))
+
+
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters per topic and reason for device-event and payments."""
     use_utc(spark)

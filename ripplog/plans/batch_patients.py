@@ -114,3 +114,15 @@ def device_failure_prediction(spark: SparkSession, root: str) -> DataFrame:
     daily = materialize(patterns.device_daily_features(beats, dead))
     scores, _held_out = patterns.device_failure_prediction(daily)
     return scores
+
+
+def nurse_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Every nurse's current patients with their latest vitals and alarms."""
+    return pt.nurse_dashboard(_enriched(spark, root), read_table(spark, root, "nurse_assignments"), read_table(spark, root, "patients"))
+
+
+def technician_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Installed devices that have been silent for more than two hours, with the patient to visit."""
+    log = read_table(spark, root, "topic_records").where((F.col("topic") == "device-heartbeat") & F.col("key").isNotNull())
+    beats = log.select(F.col("key").alias("device"), F.col("timestamp").alias("ts"))
+    return liveness.technician_worklist(installed_devices(spark, root), beats, read_table(spark, root, "patients"))

@@ -17,8 +17,9 @@ from ..operators.log import end_offsets, read_committed
 from ..operators.patients import observation_parse
 from ..session import fresh_dir, materialize, use_utc
 from ..sources.log import distinct_records, read_table
-from ..sources.schemas import CONSUMER_COMMITS, CONSUMER_DELIVERIES
-from ..streaming import counts
+from ..sources.schemas import CONSUMER_COMMITS, CONSUMER_DELIVERIES, TOPIC_RECORDS
+from ..streaming import counts, restated
+from ..streaming.archive import archive_log, read_archive
 from ..streaming.jobs import (
     first_per_key, lag_table, latest_row_upserts, observation_stream, payment_ids, route_stream, snapshot_of,
 )
@@ -201,3 +202,32 @@ def patient_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     first = readings.groupBy("device_id", "observed_at").agg(F.min(F.struct("partition", "offset", *rest)).alias("r"))
     alarms = pt.bp_alarm(materialize(first.select("device_id", "observed_at", "r.*")), ("edge",), extra=("device_id",))
     return alarms.select("patient_id", "device_id", "observed_at", "systolic", "diastolic")
+
+
+def patient_monitor_stream_installs(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with patient and hospital, corrected while installs arrive in the same stream."""
+    use_utc(spark)
+    work = fresh_dir(spark, "patient-installs")
+    log = log_stream(spark, root, ["device-event", "device-installation"], LOG_FILE)
+    restated.enrich_readings(log, read_table(spark, root, "patients"), f"{work}/readings", f"{work}/checkpoint")
+    return restated.latest_results(spark, f"{work}/readings", ["partition", "offset"]).select(
+        "partition", "offset", "device_id", "observed_at", "patient_id", "hospital_id")
+
+
+def stream_lag_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Lag above 1,000 records, or rising for 30 minutes, raised while commits arrive."""
+    use_utc(spark)
+    work = fresh_dir(spark, "lag-alerts")
+    positions = materialize(distinct_records(read_table(spark, root, "topic_records"), None, ["timestamp"]))
+    commits = table_stream(spark, root, CONSUMER_COMMITS, "consumer_commits.parquet")
+    restated.raise_lag_alerts(commits, positions, f"{work}/alerts", f"{work}/checkpoint")
+    return restated.latest_results(spark, f"{work}/alerts", ["group", "topic", "partition"]).select(
+        "group", "topic", "partition", "sampled_at", "lag", "above", "rising")
+
+
+def log_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The whole log, archived by topic and day as it arrives."""
+    use_utc(spark)
+    work = fresh_dir(spark, "log-archive")
+    archive_log(table_stream(spark, root, TOPIC_RECORDS, LOG_FILE), f"{work}/archive", f"{work}/checkpoint")
+    return read_archive(spark, f"{work}/archive").select("day", *TOPIC_RECORDS.fieldNames())

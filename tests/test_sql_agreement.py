@@ -21,6 +21,7 @@ STREAM_EQUALS = {
     "stream_read_committed": "read_committed", "stream_patient_enrich": "patient_enrich",
     "snapshot_upsert": "table_snapshot", "stream_observation_parse": "observation_parse",
     "stream_device_status": "device_status", "stream_lag_monitor": "consumer_lag",
+    "patient_monitor_stream_installs": "patient_enrich", "stream_lag_alert": "lag_alert",
 }
 
 
@@ -41,6 +42,10 @@ def _cases():
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, dict):
+        return tuple(v.values())
+    if isinstance(v, list):
+        return [tuple(_norm(x)) for x in v]
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
