@@ -19,7 +19,8 @@ Two equal windows always have equal anchors. There are thus three cases for a ru
 
 Each batch sends a suffix once, however often it occurs there, and gets back only what matched.
 Copies therefore never meet in one task. Null texts count as empty; documents with a null id are
-treated like others. Strings are compared by 64-bit fingerprints within a key range.
+treated like others. Strings are compared by fingerprints within a key range: single
+windows by 64 bits, whole runs by 40 bits beside those of their anchor.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ RANGE_BYTES = 1_000_000
 REPEATED, CONTESTED, FIRST = 1, 2, 4
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 28  # of a packed hash and place; also the longest text in bytes
+TEXT_BITS = 40  # of a key: those of the run's whole text, below those of its anchor
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -113,7 +115,7 @@ def find_runs(rolling: Rolling, bounds: np.ndarray, length: int) -> Runs:
     at = anchors[first]
     own = hashes[at]
     whole = mixed(rolling.prints(first, last + length) + (at - first).astype(np.uint64) * np.uint64(BASE))
-    low = np.uint64(0xFFFFFFFF)
+    low = np.uint64((1 << TEXT_BITS) - 1)
     return Runs(first, last, own & ~low | whole & low, own & low)
 
 
@@ -127,7 +129,7 @@ class Levels:
     def _scan(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each key, how many of ``others`` equal it, and whether its anchor is there in another text."""
         equal = np.searchsorted(others, keys, "right") - np.searchsorted(others, keys, "left")
-        anchors, theirs = keys >> np.uint64(32), others >> np.uint64(32)
+        anchors, theirs = keys >> np.uint64(TEXT_BITS), others >> np.uint64(TEXT_BITS)
         near = np.searchsorted(theirs, anchors, "right") - np.searchsorted(theirs, anchors, "left")
         return equal, near > equal
 

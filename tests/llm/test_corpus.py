@@ -59,7 +59,7 @@ def test_repeated_strings_equal_brute_force(spark, length):
 def test_levels_merge_geometrically():
     levels = suffix_dedup.Levels()
     for batch in range(64):
-        keys = np.arange(batch * 10, batch * 10 + 10, dtype=np.uint64) << np.uint64(33)
+        keys = np.arange(batch * 10, batch * 10 + 10, dtype=np.uint64) << np.uint64(41)
         levels.add(keys, np.zeros(10, np.uint8), np.full(10, batch))
     assert len(levels.levels) <= 7 and sum(len(level[0]) for level in levels.levels) == 640
     assert list(levels.matched()) == []
