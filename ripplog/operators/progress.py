@@ -61,9 +61,11 @@ def resume_from_commit(commits: DataFrame, records: DataFrame, reset: str = "ear
     return j.where(keep).select(*GTP, "offset")
 
 
-def first_offset_at(records: DataFrame, at: Column) -> DataFrame:
-    """Per (topic, partition): the smallest offset whose record time is at or after ``at``."""
+def reset_points(records: DataFrame, at: Column) -> DataFrame:
+    """Per (topic, partition): first offset, log end, and the smallest offset whose record time is at or
+    after ``at``. Repeated records change nothing."""
     return records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"),
         F.min(F.when(F.col("timestamp") >= at, F.col("offset"))).alias("at_offset"))
 
 
@@ -76,8 +78,7 @@ def offset_reset(commits: DataFrame, records: DataFrame, strategies: Sequence[st
     commits applies it.
     """
     cur = current_offsets(commits)
-    ext = end_offsets(records).join(first_offset_at(records, at), ["topic", "partition"])
-    j = cur.join(ext, ["topic", "partition"])
+    j = cur.join(reset_points(records, at), ["topic", "partition"])
     base = F.coalesce(F.col("current_offset"), F.col("start_offset"))
     plans = []
     for s in strategies:

@@ -47,7 +47,7 @@ def resume_from_commit(spark: SparkSession, root: str) -> DataFrame:
 def offset_reset(spark: SparkSession, root: str) -> DataFrame:
     """Reset plans for every group partition under five strategies."""
     commits = _commits(spark, root)
-    return progress.offset_reset(commits, _log_positions(spark, root), RESET_STRATEGIES, _reset_at())
+    return progress.offset_reset(commits, read_table(spark, root, "topic_records"), RESET_STRATEGIES, _reset_at())
 
 
 def replay_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,8 @@ def replay_backlog(spark: SparkSession, root: str) -> DataFrame:
 def consumer_lag_history(spark: SparkSession, root: str) -> DataFrame:
     """Lag of every group partition at each of its commits."""
     commits = _commits(spark, root)
-    return progress.consumer_lag_history(commits, _log_positions(spark, root))
+    # The extents and both branches of the running maximum read the positions: de-duplicate them once.
+    return progress.consumer_lag_history(commits, materialize(_log_positions(spark, root)))
 
 
 def lag_alert(spark: SparkSession, root: str) -> DataFrame:
