@@ -70,9 +70,9 @@ def topic_publish(spark: SparkSession, root: str) -> DataFrame:
     continuing each partition from its log end; the appended records are returned."""
     use_utc(spark)
     log = distinct_records(read_table(spark, root, "topic_records"), ["user-events"], ["timestamp", "key", "value"])
-    batch = log.select(F.col("timestamp").alias("_t"), F.col("partition").alias("_sp"),
+    batch = log.select("timestamp", F.col("partition").alias("_sp"),
                        F.col("offset").alias("_so"), "key", "value")
-    appended = assign_offsets(batch, log, "user-events", 8, ["_t", "_sp", "_so"])
+    appended = assign_offsets(batch, log, "user-events", 8, ["timestamp", "_sp", "_so"])
     folder = fresh_dir(spark, "topics")
     append_records(appended, folder)
     return spark.read.parquet(folder).select("topic", "partition", "offset", "key", "value")

@@ -25,7 +25,8 @@ def archive_log(records: DataFrame, folder: str, checkpoint: str) -> None:
 
     Each micro-batch leaves out what the archive already holds, and reads only the days it touches for
     that. Copies, batches repeated after a failure and second runs therefore add nothing, without a list
-    of all records ever seen. Spark sizes the files: large days are split, small ones not.
+    of all records ever seen. Every record must have a timestamp, as brokers give it. Spark sizes the files:
+    large days are split, small ones not.
     """
     spark = records.sparkSession
     spark.createDataFrame([], ARCHIVE).write.mode("ignore").partitionBy("topic", "day").parquet(folder)

@@ -3,7 +3,7 @@
 Each micro-batch stores its input, works out anew what that input can change, and writes these rows as
 ``results/batch_id=N``. Of each key the latest batch counts; a row without a result takes the key's earlier
 one back. Readers thus see results as soon as records arrive, and the final rows don't depend on their order.
-Input and results live in tables, so a restarted stream goes on where it stopped.
+Input and results live in tables, so a restarted stream goes on where it stopped. A table belongs to one checkpoint.
 """
 
 from __future__ import annotations
