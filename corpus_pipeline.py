@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplog.llm import jobs, packing, quality_rules, simhash, suffix_dedup
-from ripplog.session import fresh_dir
+from ripplog.session import fresh_dir, materialize
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,9 +23,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep exactly one row of each group of near-duplicates: one with the smallest id, null ids last.
+
+    Rows are told apart by their contents, as ids may repeat or be null. Of rows that agree in all columns, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("contents"))
+    keyed = docs.withColumn("key", key)
+    groups = simhash.near_duplicates(keyed.select("key", "text"), "key", shingle=4, distance=4)
+    fates = groups.groupBy("key").agg(F.min(F.col("key") == F.col("component_id")).alias("chosen"), F.count("*").alias("copies"))
+    surplus = materialize(fates.filter("not chosen or copies > 1"))
+    single = keyed.join(surplus, "key", "left_anti")
+    repeated = keyed.join(surplus.filter("chosen"), "key", "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

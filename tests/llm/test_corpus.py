@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ripplog.llm import (
     chat_format, components, fingerprints, language_id, mixing, packing, quality_rules, simhash, suffix_dedup, token_counts, toxicity,
 )
@@ -94,6 +95,17 @@ def test_simhash_of_texts(spark):
     assert simhash.near_duplicates(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (invented(rng, 150) for _ in range(5))
+    rows = [(1, a), (1, a), (None, b), (None, b), (7, c), (None, c), (5, c), (5, c.upper()), (9, d), (9, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert Counter((r["doc_id"], r["text"].lower()) for r in kept.collect()) == Counter([(1, a), (None, b), (5, c), (9, d), (9, e)])
+    left = corpus_pipeline.remove_repeated_passages(spark, kept.withColumn("n_chars", F.length("text").cast("bigint")), "")
+    assert sorted(r["text"].lower() for r in left.collect()) == sorted([a, b, c, d, e])
+
+
 def test_token_counts_equal_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
