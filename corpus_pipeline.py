@@ -47,8 +47,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents towards more even sources, languages and topics."""
-    return jobs.mixed(docs).select("row.*")
+    """Sample documents towards more even sources, languages and topics. Scarce ones are repeated."""
+    drawn = jobs.mixed(docs).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    return drawn.select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

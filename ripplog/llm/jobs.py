@@ -78,15 +78,16 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """Documents sampled by source, language and topic, as a struct column beside these."""
+    """Documents sampled by source, language and topic, as a struct column beside these. Scarce ones count several times."""
     attributes = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(F.col("text"))}
-    return mixing.mix(docs, attributes, mixing.blank_separated_words(F.col("text")))
+    return mixing.mix(docs, attributes, mixing.blank_separated_words(F.col("text")), repeat=True)
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents sampled towards more even sources, languages and topics, with the probability of each."""
+    """Documents sampled towards more even sources, languages and topics, with the probability and copies of each."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
-    return mixed(docs).select("row.doc_id", "source", "lang", "topic", F.col("tokens").cast("bigint").alias("tokens"), "probability")
+    return mixed(docs).select(
+        "row.doc_id", "source", "lang", "topic", F.col("tokens").cast("bigint").alias("tokens"), "probability", "copies")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

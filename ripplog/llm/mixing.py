@@ -1,12 +1,18 @@
 """Mixing a corpus to target weights by iterative proportional fitting.
 
 Tokens are summed for each combination of the mixed attributes (source, language, topic).
-Raking scales these sums until each attribute's shares meet their targets. A document is then
-kept with a probability in proportion to its combination's scale; the scarcest combination is
-kept whole.
+Raking scales these sums until each attribute's shares meet their targets. Documents are then
+drawn in proportion to their combination's scale, in one of two ways:
+
+- repeating: the mixture has as many tokens as the corpus. Combinations that are to grow are kept
+  whole and some or all of their documents count several times; those that are to shrink are
+  sampled. How much of them stays does not depend on how scarce other values are.
+- without repeats: the scarcest combination is kept whole and all others are sampled down to it,
+  so that a single rare value can lower the rate of all others.
 
 Null attribute values form the value ``unknown``, null token counts are 0. The draw is a hash of
-the id, so that runs repeat; rows with equal ids are kept or dropped together.
+the id, so that runs repeat; rows with equal ids are kept or dropped together. Rows with a null
+id are drawn by their contents.
 """
 
 from __future__ import annotations
@@ -52,10 +58,12 @@ def _weighed(docs: DataFrame, attributes: dict[str, Column], tokens: Column) ->
 
 def mix(
     docs: DataFrame, attributes: dict[str, Column], tokens: Column, id_col: str = "doc_id",
-    exponent: float = 0.9, targets: Targets | None = None, seed: int = 0,
+    exponent: float = 0.9, targets: Targets | None = None, seed: int = 0, repeat: bool = False,
 ) -> DataFrame:
-    """Sampled rows as column ``row`` (a struct of all columns), with attributes, ``tokens`` and ``probability``.
+    """Sampled rows as column ``row`` (a struct of all columns), with attributes, ``tokens``, ``probability`` and ``copies``.
 
+    ``probability`` is that of being in the mixture at all. ``copies`` is how often the row counts
+    there; it is 1 unless ``repeat`` is set.
     Attributes without given targets aim at their present shares, softened by ``exponent``.
     The sums of all combinations pass through Spark's driver; their number is that of
     attribute values found together, not that of documents.
@@ -73,13 +81,17 @@ def mix(
             values.append(codes)
             aims.append(aim / aim.sum())
         factors = rake(cells["tokens"].to_numpy(float), values, aims)
-        cells["probability"] = factors / factors.max()
+        cells["rate"] = factors if repeat else factors / factors.max()
     else:
-        cells["probability"] = 1.0
-    schema = ", ".join(f"`{name}` string" for name in names) + ", probability double"
-    rates = docs.sparkSession.createDataFrame(cells[[*names, "probability"]].values.tolist(), schema)
-    draw = F.pmod(F.xxhash64(F.col(f"row.`{id_col}`"), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return weighed.join(F.broadcast(rates), names).filter(draw < F.col("probability"))
+        cells["rate"] = 1.0
+    schema = ", ".join(f"`{name}` string" for name in names) + ", rate double"
+    rates = docs.sparkSession.createDataFrame(cells[[*names, "rate"]].values.tolist(), schema)
+    doc_id = F.col(f"row.`{id_col}`")
+    hashed = F.when(doc_id.isNull(), F.xxhash64("row", F.lit(seed))).otherwise(F.xxhash64(doc_id, F.lit(seed)))
+    draw = F.pmod(hashed, F.lit(1 << 40)) / float(1 << 40)
+    copies = F.ceil(F.col("rate") - draw)  # the whole part of the rate, and one more as often as the rest of it says
+    drawn = weighed.join(F.broadcast(rates), names).filter(draw < F.col("rate"))
+    return drawn.select("row", "tokens", *names, F.least("rate", F.lit(1.0)).alias("probability"), copies.alias("copies"))
 
 
 #: What marks a text's topic, checked in this order; other texts are prose.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ripplog.llm import (
-    chat_format, components, fingerprints, language_id, mixing, packing, quality_rules, simhash, suffix_dedup, token_counts, toxicity,
+    chat_format, components, fingerprints, jobs, language_id, mixing, packing, quality_rules, simhash, suffix_dedup, token_counts, toxicity,
 )
 
 
@@ -186,3 +186,15 @@ def test_mixing_meets_targets(spark):
     kept = Counter(r["source"] for r in mixed.select("source").collect())
     assert kept["b"] == 1000 and abs(kept["a"] - 1000) < 120
     assert mixing.mix(docs.limit(0), {"source": F.col("source")}, F.lit(10)).count() == 0
+
+
+def test_rare_values_do_not_thin_the_others(spark):
+    n = 20_000
+    docs = spark.range(n).select(
+        F.when(F.col("id") % 4 > 0, F.col("id")).alias("doc_id"), F.lit("web").alias("source"), F.when(F.col("id") > 0, "en").alias("lang"),
+        F.concat(F.lit("words of text "), F.col("id").cast("string")).alias("text"))
+    rows = jobs.mixed(docs).select("row.text", "lang", "copies", "tokens").collect()
+    assert len(rows) > 0.99 * n
+    assert abs(sum(r["copies"] * r["tokens"] for r in rows) / (4 * n) - 1) < 0.01
+    assert [r["copies"] in (2, 3) for r in rows if r["lang"] == "unknown"] == [True]
+    assert corpus_pipeline.mix_sources(spark, docs, "").count() == sum(r["copies"] for r in rows)
