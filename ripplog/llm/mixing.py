@@ -12,7 +12,8 @@ drawn in proportion to their combination's scale, in one of two ways:
 
 Null attribute values form the value ``unknown``, null token counts are 0. The draw is a hash of
 the id, so that runs repeat; rows with equal ids are kept or dropped together. Rows with a null
-id are drawn by their contents.
+id are drawn by their contents. Combinations without any tokens take no part in the raking and are
+kept whole, unless given targets leave out one of their values.
 """
 
 from __future__ import annotations
@@ -73,15 +74,19 @@ def mix(
     cells = weighed.groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).toPandas()
     if cells["tokens"].sum() > 0:
         values, aims = [], []
+        barred = np.zeros(len(cells), bool)
         for name in names:
             codes, found = cells[name].factorize()
             shares = cells.groupby(name)["tokens"].sum() / cells["tokens"].sum()
             wanted = (targets or {}).get(name) or softened(shares.to_dict(), exponent)
             aim = np.array([wanted.get(value, 0.0) for value in found])
+            if (targets or {}).get(name):
+                barred |= aim[codes] == 0
             values.append(codes)
             aims.append(aim / aim.sum())
         factors = rake(cells["tokens"].to_numpy(float), values, aims)
-        cells["rate"] = factors if repeat else factors / factors.max()
+        scaled = factors if repeat else factors / factors.max()
+        cells["rate"] = np.where((cells["tokens"] == 0) & ~barred, 1.0, scaled)
     else:
         cells["rate"] = 1.0
     schema = ", ".join(f"`{name}` string" for name in names) + ", rate double"

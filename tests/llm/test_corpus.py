@@ -198,3 +198,12 @@ def test_rare_values_do_not_thin_the_others(spark):
     assert abs(sum(r["copies"] * r["tokens"] for r in rows) / (4 * n) - 1) < 0.01
     assert [r["copies"] in (2, 3) for r in rows if r["lang"] == "unknown"] == [True]
     assert corpus_pipeline.mix_sources(spark, docs, "").count() == sum(r["copies"] for r in rows)
+
+
+@pytest.mark.parametrize("repeat", [False, True])
+def test_documents_without_tokens_stay_in_the_mixture(spark, repeat):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], 10) for i in range(100)] + [(i, "c", None) for i in range(100, 120)], "doc_id long, source string, n int")
+    source = {"source": F.col("source")}
+    assert mixing.mix(docs, source, F.col("n"), repeat=repeat).filter("source = 'c' and copies = 1").count() == 20
+    only = mixing.mix(docs, source, F.col("n"), targets={"source": {"a": 0.5, "b": 0.5}}, repeat=repeat)
+    assert only.filter("source = 'c'").count() == 0
