@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplog.llm import (
-    chat_format, language_id, mixing, packing, quality_rules, simhash, suffix_dedup, token_counts, toxicity,
+    chat_format, digests, language_id, mixing, packing, quality_rules, simhash, suffix_dedup, token_counts, toxicity, turn_repair,
 )
 
 
@@ -27,7 +27,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     stats = F.col("stats")
     failed = quality_rules.fails_base_limits(stats)
     return docs.select("doc_id", quality_rules.text_statistics("text").alias("stats")).select(
-        "doc_id", *(stats[name] for name in quality_rules.STATISTICS[:5]),
+        "doc_id", *(stats[name].alias(name) for name in quality_rules.STATISTICS[:5]),
         failed.alias("base_failed"), (~failed & quality_rules.accepted(stats, rules)).alias("kept"),
     )
 
@@ -103,6 +103,15 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.length("formatted").cast("bigint").alias("formatted_chars"))
 
 
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Repair conversations, and report each one's faults, edits and a digest of its repaired ``role:text`` lines."""
+    repaired, report = turn_repair.repair(turns)
+    lines = repaired.select("conv_id", "position", F.concat_ws(":", "role", "text").alias("line"))
+    hashed = digests.joined_digests(lines, ["conv_id"], "position", "line", "\n").withColumnRenamed("conv_id", "c")
+    return report.join(hashed, F.col("conv_id").eqNullSafe(F.col("c")), "left").select(
+        *report.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and spans of every document that repeat any 400-byte string of the corpus, and a digest of the rest."""
     cleaned = suffix_dedup.remove_repeats(_table(spark, folder, "documents"), length=400)

@@ -155,7 +155,7 @@ def learn(
     """Learn from at most ``max_labelled`` labelled rows, those with the lowest hash of their id.
 
     Only lists of fired voters reach Spark's driver, no texts. Without labelled texts of both
-    kinds, the share of toxic texts is taken as one in ten.
+    kinds, the share of toxic texts is taken as one in ten; without any, every text scores 0.1.
     """
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
@@ -171,9 +171,11 @@ def learn(
             yield pa.record_batch([fired, batch.column("label").cast(pa.int32())], ["fired", "label"])
 
     rows = sample.mapInArrow(vote, "fired array<int>, label int").collect()
+    if not rows:
+        return ToxicityModel(voters, [0.0] * len(voters) + [float(np.log(0.1 / 0.9))])
     votes = np.zeros((len(rows), len(voters)))
     for i, row in enumerate(rows):
         votes[i, row["fired"]] = 1
-    share = float(np.mean([row["label"] for row in rows])) if rows else 0.0
+    share = float(np.mean([row["label"] for row in rows]))
     posterior = label_model(votes, share if 0 < share < 1 else 0.1)
     return ToxicityModel(voters, fit_linear(votes, posterior).tolist())
