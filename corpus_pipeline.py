@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents its predecessor kept, and the folder of input
 tables. ``run`` writes the result of each stage to the shared folder and reads it again, so
-that a lost executor never costs more than the stage at hand.
+that a lost executor never costs more than the stage at hand. The result holds the packed texts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ripplog.llm import jobs, packing, quality_rules, simhash, suffix_dedup
 from ripplog.session import fresh_dir, materialize
 
+#: The shortest passage that counts as repeated: about 40 words.
+PASSAGE_BYTES = 250
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base limits or the learned quality rules reject."""
@@ -38,9 +41,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once. Documents of which nothing remains go."""
+    """Cut passages of ``PASSAGE_BYTES`` or more that occur more than once. Documents of which nothing remains go."""
     others = [c for c in docs.columns if c != "text"]
-    cleaned = suffix_dedup.remove_repeats(docs.select(F.struct(*others).alias("row"), "text"), id_col="row", length=400, as_text=True)
+    cleaned = suffix_dedup.remove_repeats(docs.select(F.struct(*others).alias("row"), "text"), id_col="row", length=PASSAGE_BYTES, as_text=True)
     left = cleaned.filter((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
     texts = left.select("row.*", F.col("kept").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
@@ -53,8 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing.pack_documents(docs, F.octet_length("text"))
+    """Training sequences with their bytes, and the ids of the documents in each."""
+    return packing.packed_sequences(docs).withColumn("doc_ids", F.col("pieces.id"))
 
 
 STAGES = [
