@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplog.llm import (
-    chat_format, digests, language_id, mixing, packing, quality_rules, simhash, suffix_dedup, token_counts, toxicity, turn_repair,
+    chat_format, digests, language_id, mixing, packing, prefix_trie, quality_rules, simhash, suffix_dedup, token_counts, toxicity, turn_repair,
 )
+from ripplog.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,6 +113,19 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
         *report.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
 
 
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """All beginnings of conversations, with a digest of the ids of the conversations that end there.
+
+    ``turns`` has ``conv_id``, ``depth`` from 1, ``role`` and ``text``; ``conversations`` has every ``conv_id`` once, also those without turns.
+    """
+    begun = materialize(prefix_trie.beginnings(turns))
+    nodes = materialize(prefix_trie.measure(prefix_trie.trie_nodes(begun, conversations)))
+    ended = prefix_trie.endings(begun, conversations, nodes).withColumn("name", F.col("conv_id").cast("string"))
+    ends = digests.joined_digests(ended, ["node"], "conv_id", "name", ",")
+    return nodes.join(ends, "node", "left").select(
+        *(c for c in nodes.columns if c not in ("node", "key")), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and spans of every document that repeat any 400-byte string of the corpus, and a digest of the rest."""
     cleaned = suffix_dedup.remove_repeats(_table(spark, folder, "documents"), length=400)
