@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplog.llm import (
-    chat_format, digests, language_id, mixing, packing, prefix_trie, quality_rules, simhash, suffix_dedup, token_counts, toxicity, turn_repair,
+    chat_format, digests, jaccard_join, language_id, mixing, packing, prefix_trie, quality_rules, simhash, suffix_dedup, token_counts, toxicity, turn_repair,
 )
 from ripplog.session import materialize
 
@@ -52,6 +52,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, distance=4)
 
 
+def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their distinct 4-word n-grams with another of the group."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"), size=4, threshold=85)
+
+
 def _held_out(doc_id: str = "doc_id"):
     """A fifth of the documents, by the checksum of their id, from which no label is learned."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
