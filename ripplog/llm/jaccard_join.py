@@ -27,7 +27,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,14 +39,11 @@ PARITY_BITS = 1024
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """Hashes of the words seen so far, forgotten when they become too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
+@lru_cache(maxsize=4)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2 to the 64, and their inverses."""
+    inverse = pow(int(ODD), -1, 1 << 64)
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(count, base, np.uint64))) for base in (int(ODD), inverse))
 
 
 def spread(values: np.ndarray) -> np.ndarray:
@@ -57,26 +53,40 @@ def spread(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
-def ngram_hashes(text: str | None, size: int, known: WordHashes) -> np.ndarray:
-    """The sorted distinct hashes of a text's word n-grams. A to Z are lower-cased; words end at ASCII white space."""
-    words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    size = min(size, len(words))
-    if not size:
-        return hashes
-    joined = np.full(len(words) - size + 1, size, np.uint64)
-    for at in range(size):
-        joined = joined * ODD + hashes[at:len(words) - size + 1 + at]
-    return np.unique(spread(joined))
+#: A random number for each byte.
+BYTES = spread(np.arange(1, 257, dtype=np.uint64) * ODD)
+
+
+def ngram_hashes(text: str | None, size: int, block: int = 1 << 15) -> np.ndarray:
+    """The sorted distinct hashes of a text's word n-grams. A to Z are lower-cased; words end at ASCII white space.
+
+    The bytes of an n-gram are digits of one number. All n-grams of a block are read off a running sum over its bytes.
+    """
+    joined = np.frombuffer(b" ".join((text or "").encode().lower().split()), np.uint8)
+    if not len(joined):
+        return np.zeros(0, np.uint64)
+    gaps = np.flatnonzero(joined == ord(" "))
+    size = min(size, len(gaps) + 1)
+    starts, ends = np.append(0, gaps + 1)[:len(gaps) + 2 - size], np.append(gaps, len(joined))[size - 1:]
+    found = []
+    for at in range(0, len(starts), block):
+        first, last = starts[at:at + block], ends[at:at + block]
+        digits = BYTES[joined[first[0]:last[-1]]]
+        powers, inverses = _powers(1 << len(digits).bit_length())
+        sums = np.append(np.uint64(0), np.cumsum(digits * powers[:len(digits)]))
+        first, last = first - first[0], last - first[0]
+        found.append((sums[last] - sums[first]) * inverses[first])
+    hashes = np.sort(spread(np.concatenate(found)))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Each document's set size and node; its text only where this task meets the node first."""
-    known, seen = WordHashes(), set()
+    seen = set()
     for batch in batches:
         nodes, sizes, kept = [], [], []
         for text in batch.column("text").to_pylist():
-            grams = ngram_hashes(text, size, known)
+            grams = ngram_hashes(text, size)
             node = int(spread(grams + ODD).sum(dtype=np.uint64).view(np.int64)) if len(grams) else None
             nodes.append(node)
             sizes.append(len(grams))
@@ -87,10 +97,10 @@ def _read_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """This task's counters, in compressed slices."""
-    known, counts = WordHashes(), np.zeros(1 << COUNTER_BITS, np.uint32)
+    counts = np.zeros(1 << COUNTER_BITS, np.uint32)
     for batch in batches:
         for text in batch.column("text").to_pylist():
-            counts[ngram_hashes(text, size, known) >> np.uint64(64 - COUNTER_BITS)] += 1
+            counts[ngram_hashes(text, size) >> np.uint64(64 - COUNTER_BITS)] += 1
     slices = counts.reshape(-1, 1 << SLICE_BITS)
     used = np.flatnonzero(slices.any(1))
     packed = [pa.compress(slices[i].tobytes(), "zstd", asbytes=True) for i in used]
@@ -119,11 +129,10 @@ def frequencies(texts: DataFrame, size: int) -> np.ndarray:
 
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, threshold: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The rarest n-grams of each set: as many as the longer set of a linked pair needs."""
-    known = WordHashes()
     for batch in batches:
         grams, counts = [], []
         for text in batch.column("text").to_pylist():
-            hashes = ngram_hashes(text, size, known)
+            hashes = ngram_hashes(text, size)
             rank = table[hashes >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64) << np.uint64(56) | hashes >> np.uint64(8)
             length = len(rank) + (-threshold * len(rank)) // 100 + 1
             grams.append(np.sort(np.partition(rank, length - 1)[:length]))
@@ -157,8 +166,8 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: int, crow
 
     @F.arrow_udf("boolean")
     def links(ones: pa.Array, others: pa.Array) -> pa.Array:
-        found, known = [], WordHashes()
-        hashes_of = lru_cache(maxsize=8)(lambda text: ngram_hashes(text, size, known))
+        found = []
+        hashes_of = lru_cache(maxsize=8)(lambda text: ngram_hashes(text, size))
         for one, other in zip(ones.to_pylist(), others.to_pylist()):
             a, b = hashes_of(one), hashes_of(other)
             both = len(np.intersect1d(a, b, assume_unique=True))
@@ -175,57 +184,59 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: int, crow
 def _parity(size: int):
     @F.arrow_udf("binary")
     def parity(texts: pa.Array) -> pa.Array:
-        known = WordHashes()
         return pa.array([
-            np.packbits(np.bincount((ngram_hashes(text, size, known) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).tobytes()
+            np.packbits(np.bincount((ngram_hashes(text, size) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).tobytes()
             for text in texts.to_pylist()], pa.binary())
 
     return parity
 
 
 def _compare(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    """Pairs from different groups that pass all filters. Rows arrive sorted by n-gram and block pair; one of these is held at a time."""
-    names = ["node", "n", "at", "root", "block"]
+    """Pairs from different groups that pass all filters.
 
-    def pairs_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held)
-        node, n, at, root, block = (table.column(c).to_numpy() for c in names)
+    Rows arrive sorted by n-gram and pair of blocks. Those of one such key are compared with the next row, the one after
+    it and so on, for all keys of a batch at once. The last key waits for the rest of its rows.
+    """
+
+    def pairs_of(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+        node, n, at, root, block, low, high = (table.column(c).to_numpy() for c in ("node", "n", "at", "root", "block", "low", "high"))
         bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(node), -1)
-        crossed = block.min() != block.max()
-        found = []
-        for i in range(len(node) - 1):
-            j = np.arange(i + 1, len(node))
-            j = j[root[j] != root[i]]
-            if crossed:
-                j = j[block[j] != block[i]]
-            needed = -(-threshold * (n[i] + n[j]) // (100 + threshold))
-            j = j[(np.minimum(n[i] - at[i], n[j] - at[j]) >= needed) & (100 * np.minimum(n[i], n[j]) >= threshold * np.maximum(n[i], n[j]))]
-            needed = -(-threshold * (n[i] + n[j]) // (100 + threshold))
-            differing = np.bitwise_count(bits[i] ^ bits[j]).sum(1, dtype=np.int64)
-            near = differing <= n[i] + n[j] - 2 * needed
-            found.append(np.column_stack([np.full(near.sum(), i), j[near], differing[near]]))
-        ends = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
-        a, b = ends[:, 0], ends[:, 1]
+        found, i, step = [np.zeros((0, 3), np.int64)], np.arange(len(node)), 0
+        while len(i):
+            step += 1
+            i = i[i + step < ends[i]]
+            j = i + step
+            shorter, longer = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
+            needed = -(-threshold * (shorter + longer) // (100 + threshold))
+            fits = (root[i] != root[j]) & ((low[i] == high[i]) | (block[i] != block[j])) & (100 * shorter >= threshold * longer)
+            fits &= np.minimum(n[i] - at[i], n[j] - at[j]) >= needed
+            a, b, allowed = i[fits], j[fits], (shorter + longer - 2 * needed)[fits]
+            differing = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+            near = differing <= allowed
+            found.append(np.column_stack([a, b, differing])[near])
+        a, b, differing = np.concatenate(found).T
         turned = node[a] < node[b]
         a, b = np.where(turned, b, a), np.where(turned, a, b)
-        return pa.record_batch([pa.array(c) for c in (node[a], node[b], root[a], root[b], ends[:, 2])], ["a", "b", "root_a", "root_b", "differing"])
+        return pa.record_batch([pa.array(c) for c in (node[a], node[b], root[a], root[b], differing)], ["a", "b", "root_a", "root_b", "differing"])
 
     held: list[pa.RecordBatch] = []
-    now = None
     for batch in batches:
-        keys = np.column_stack([batch.column(c).to_numpy() for c in ("gram", "low", "high")])
-        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
-        for start, end in zip(edges[:-1], edges[1:]):
-            if start == end:
-                continue
-            key = tuple(keys[start])
-            if held and key != now:
-                yield pairs_of(held)
-                held = []
-            now = key
-            held.append(batch.slice(start, end - start))
+        if not batch.num_rows:
+            continue
+        last = held[-1].slice(held[-1].num_rows - 1) if held else batch.slice(0, 1)
+        keys = np.column_stack([np.concatenate([part.column(c).to_numpy() for part in (last, batch)]) for c in ("gram", "low", "high")])
+        edges = np.flatnonzero((keys[1:] != keys[:-1]).any(1))
+        if not len(edges):
+            held.append(batch)
+            continue
+        table = pa.Table.from_batches([*held, batch.slice(0, edges[-1])])
+        before = sum(part.num_rows for part in held)
+        bounds = np.unique([0, *(edges + before)])
+        yield pairs_of(table, np.repeat(bounds[1:], np.diff(bounds)))
+        held = [batch.slice(edges[-1])]
     if held:
-        yield pairs_of(held)
+        table = pa.Table.from_batches(held)
+        yield pairs_of(table, np.full(table.num_rows, table.num_rows))
 
 
 def pairs_between_groups(shared: DataFrame, roots: DataFrame, texts: DataFrame, size: int, threshold: int, block: int = 2_000) -> DataFrame:
