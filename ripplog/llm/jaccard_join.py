@@ -161,6 +161,11 @@ def shared_prefixes(texts: DataFrame, size: int, threshold: int) -> DataFrame:
     return met.filter("sets > 1")
 
 
+def _small(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """Written rows of one or two numbers: sent to all tasks if they are few, so that texts stay where they are."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: int, crowd: int = 1_000) -> DataFrame:
     """The pairs ``(a, b)`` that link. Where many pairs have one ``b``, copies of its text go to several tasks."""
 
@@ -176,6 +181,8 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: int, crow
 
     crowds = pairs.groupBy("b").agg(F.floor(F.count("*") / crowd).alias("parts")).filter("parts > 0")
     dealt = materialize(pairs.join(crowds, "b", "left").select("a", "b", F.pmod(F.xxhash64("a"), F.coalesce("parts", F.lit(0)) + 1).alias("part")))
+    wanted = materialize(dealt.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    texts = texts.join(_small(wanted), "node", "left_semi")
     centers = dealt.select("b", "part").distinct().join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
     both = dealt.join(texts.select(F.col("node").alias("a"), F.col("text").alias("one")), "a").join(centers, ["b", "part"])
     return both.filter(links("one", "other")).select("a", "b")
@@ -244,7 +251,8 @@ def pairs_between_groups(shared: DataFrame, roots: DataFrame, texts: DataFrame,
     labelled = shared.select("gram", "node", "n", "at", "place", "sets").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most").select("gram")
     rows = materialize(labelled.join(mixed, "gram", "left_semi"))
-    bits = rows.select("node").distinct().join(texts, "node").select("node", _parity(size)("text").alias("bits"))
+    wanted = materialize(rows.select("node").distinct())
+    bits = texts.join(_small(wanted), "node", "left_semi").select("node", _parity(size)("text").alias("bits"))
     own, last = F.floor((F.col("place") - 1) / block), F.floor((F.col("sets") - 1) / block)
     sent = rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).join(bits, "node")
     sent = sent.select("gram", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "n", "at", "root", "block", "bits")
@@ -264,13 +272,13 @@ def similar_documents(
     id_type = docs.schema[id_col].dataType.simpleString()
     docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         lambda batches: _read_sets(batches, size), f"id {id_type}, node bigint, n bigint, text string") \
-        .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+        .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
     read = spark.read.parquet(folder)
     told = read.filter("text is not null")
     # Other tasks may have kept the same text. Only its first row stays.
     repeats = told.groupBy("node").agg(F.min("row").alias("first"), F.count("*").alias("rows")).filter("rows > 1")
     surplus = materialize(told.select("node", "row").join(repeats, "node").filter("row <> first").select("row"))
-    texts = told.join(surplus, "row", "left_anti").select("node", "n", "text")
+    texts = told.join(_small(surplus), "row", "left_anti").select("node", "n", "text")
 
     shared = materialize(shared_prefixes(texts, size, threshold))
     center = F.col("center")
