@@ -158,7 +158,10 @@ def shared_prefixes(texts: DataFrame, size: int, threshold: int) -> DataFrame:
     all_of = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     met = grams.withColumn("place", F.row_number().over(ordered)).withColumn("center", F.first(F.struct("node", "n", "at")).over(all_of)) \
         .withColumn("sets", F.count("*").over(all_of))
-    return met.filter("sets > 1")
+    # The shorter set of a pair, or both if they are as long, has the n-gram in a prefix that suits two sets of its size.
+    short = F.col("at") <= F.col("n") - F.ceil(2 * threshold * F.col("n") / (100 + threshold))
+    met = met.withColumn("shortest", F.min(F.when(short, F.col("n"))).over(all_of))
+    return met.filter((F.col("sets") > 1) & F.coalesce(short | (F.col("n") > F.col("shortest")), F.lit(False))).drop("shortest")
 
 
 def _small(rows: DataFrame, most: int = 500_000) -> DataFrame:
@@ -287,14 +290,18 @@ def similar_documents(
     best = votes.groupBy("node").agg(F.max(F.struct("votes", "center"))["center"].alias("b")).withColumnRenamed("node", "a")
     links = materialize(verified(best, texts, size, threshold))
     roots = components(links)
-    for one_per_pair_of_groups in (True, False):
-        pairs = pairs_between_groups(shared, roots, texts, size, threshold)
-        if one_per_pair_of_groups:
-            groups = [F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high")]
-            pairs = pairs.groupBy(*groups).agg(F.min(F.struct("differing", "a", "b")).alias("pair")).select("pair.a", "pair.b")
-        links = materialize(links.union(verified(pairs.select("a", "b"), texts, size, threshold)))
-        roots = components(links)
 
+    pairs = materialize(pairs_between_groups(shared, roots, texts, size, threshold))
+    groups = [F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high")]
+    nearest = pairs.groupBy(*groups).agg(F.min(F.struct("differing", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+    links = materialize(links.union(verified(nearest, texts, size, threshold)))
+    roots = components(links)
+
+    left = pairs.select("a", "b")
+    for end in ("a", "b"):
+        left = left.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+    left = left.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    roots = components(links.union(verified(left, texts, size, threshold)))
     return _with_components(read.select("id", "node", "n"), roots, id_col)
 
 
