@@ -4,6 +4,8 @@ Every parser returns null for unreadable input instead of failing the job, so
 malformed records flow on to dead-letter routing.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,15 +36,22 @@ _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def json_value(text: Column) -> Column:
-    """The text parsed as JSON into a VARIANT; null when it is not exactly one JSON document.
+# Closes the array in which a text is parsed. No payload holds this string.
+_END = "end of text \u0001"
+
 
-    Spark's parser stops at the end of the first document and ignores what follows. Text that is
-    valid both as the only item of an array and as the only field of an object has nothing after it.
+def _parsed(text: Column) -> Column:
+    """The text and the end mark as the items of a JSON array.
+
+    Spark's parser stops at the end of the first document and ignores what follows. The mark is
+    the second item only if the text is exactly one document.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(alone, F.try_variant_get(field, "$.v", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{json.dumps(_END)}]')))
+
+
+def json_value(text: Column) -> Column:
+    """The text parsed as JSON into a VARIANT, null when unreadable. ``is_json_object`` tells whether anything follows."""
+    return F.try_variant_get(_parsed(text), "$[0]", "variant")
 
 
 def json_node(v: Column, path: str) -> Column:
@@ -55,15 +64,10 @@ def json_kind(node: Column) -> Column:
     return F.schema_of_variant(node)
 
 
-def is_json_object(v: Column, text: Column | None = None) -> Column:
-    """True when the parsed value is a JSON object (false for null or any other JSON value).
-
-    Given the source ``text``, the test is whether it parsed and opens with '{' after
-    JSON whitespace, which avoids describing the whole document.
-    """
-    if text is not None:
-        return F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
-    return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object, with nothing but JSON white space around it."""
+    alone = F.try_variant_get(_parsed(text), "$[1]", "string") == _END
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & alone, F.lit(False))
 
 
 def json_string(v: Column, path: str) -> Column:

@@ -22,7 +22,7 @@ def observation_reason(value: Column) -> Column:
                  & iso_instant(json_string(v, "$.header.observedAt")).isNotNull())
     kind = json_string(v, "$.header.type")
     return (F.when(value.isNull(), F.lit(None).cast("string"))
-            .when(~is_json_object(v, value), F.lit("not_json"))
+            .when(~is_json_object(value), F.lit("not_json"))
             .when(~header_ok, F.lit("bad_header"))
             .when(~F.coalesce(kind.isin(OBSERVATION_TYPES), F.lit(False)), F.lit("unknown_type")))
 
@@ -48,7 +48,7 @@ def payment_reason(value: Column) -> Column:
     v = json_value(value)
     complete = json_string(v, "$.paymentId").isNotNull() & json_number(v, "$.amount").isNotNull()
     return (F.when(value.isNull(), F.lit("null_value"))
-            .when(~is_json_object(v, value), F.lit("unparseable"))
+            .when(~is_json_object(value), F.lit("unparseable"))
             .when(~complete, F.lit("missing_field")))
 
 
@@ -195,7 +195,7 @@ def delivery_guarantee_audit(deliveries: DataFrame, log: DataFrame) -> DataFrame
 def producer_retry_duplicates(records: DataFrame) -> DataFrame:
     """Payments stored at two or more offsets: copies, first and last offset, partitions."""
     v = json_value(F.col("value"))
-    pid = F.when(is_json_object(v, F.col("value")), json_string(v, "$.paymentId"))
+    pid = F.when(is_json_object(F.col("value")), json_string(v, "$.paymentId"))
     return (records.withColumn("payment_id", pid).where(F.col("payment_id").isNotNull())
             .groupBy("payment_id").agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
                                        F.max("offset").alias("last_offset"),

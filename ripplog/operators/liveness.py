@@ -66,7 +66,15 @@ def heartbeat_events(beats: DataFrame, timeout_s: float, check_every_s: float |
     ``was online @ <ts>``).
     """
     as_of = latest_beat(beats) if as_of is None else as_of
-    nb = _with_next_beat(beats, as_of, bucket_seconds)
+    out = gap_events(_with_next_beat(beats, as_of, bucket_seconds), as_of, timeout_s, check_every_s, style).drop("since")
+    if announce_first:
+        first = beats.where(F.col("ts") <= as_of).groupBy("device").agg(F.min("ts").alias("ts"))
+        out = out.unionByName(first_events(first, style))
+    return out
+
+
+def gap_events(gaps: DataFrame, as_of: Column, timeout_s: float, check_every_s: float | None, style: str) -> DataFrame:
+    """Events of beats with their next ones (device, ts, next_ts). ``since`` names the beat before the silence."""
     t_us = F.unix_micros("ts")
     n_us = F.unix_micros("next_ts")
     timeout_us = int(timeout_s * _US)
@@ -77,7 +85,7 @@ def heartbeat_events(beats: DataFrame, timeout_s: float, check_every_s: float |
         p = int(check_every_s * _US)
         d_us = (F.floor((t_us + F.lit(timeout_us)) / F.lit(p)) + 1) * F.lit(p)
         outage = F.coalesce(d_us < n_us, F.col("next_ts").isNull() & (d_us <= F.unix_micros(as_of)))
-    gaps = nb.where(outage).withColumn("_d", F.timestamp_micros(d_us.cast("bigint")))
+    gaps = gaps.where(outage).withColumn("_d", F.timestamp_micros(d_us.cast("bigint")))
     if style == "alerts":
         off_msg = F.format_string("%s is OFFLINE (last heartbeat %ds ago)", F.col("device"),
                                   F.floor((F.unix_micros("_d") - t_us) / F.lit(_US)).cast("bigint"))
@@ -87,16 +95,18 @@ def heartbeat_events(beats: DataFrame, timeout_s: float, check_every_s: float |
         on_msg = F.concat(F.col("device"), F.lit(" was online @ "), iso_millis(F.col("next_ts")))
     else:
         raise ValueError(f"unknown message style {style!r}")
-    offline = gaps.select("device", F.col("_d").alias("ts"), F.lit("OFFLINE").alias("event"), off_msg.alias("message"))
+    since = F.col("ts").alias("since")
+    offline = gaps.select("device", since, F.col("_d").alias("ts"), F.lit("OFFLINE").alias("event"), off_msg.alias("message"))
     online = gaps.where(F.col("next_ts").isNotNull()).select(
-        "device", F.col("next_ts").alias("ts"), F.lit("ONLINE").alias("event"), on_msg.alias("message"))
-    out = offline.unionByName(online)
-    if announce_first:
-        first = beats.where(F.col("ts") <= as_of).groupBy("device").agg(F.min("ts").alias("ts"))
-        msg = (F.concat(F.col("device"), F.lit(" was online @ "), iso_millis(F.col("ts"))) if style == "presence"
-               else F.concat(F.col("device"), F.lit(" is ONLINE")))
-        out = out.unionByName(first.select("device", "ts", F.lit("ONLINE").alias("event"), msg.alias("message")))
-    return out
+        "device", since, F.col("next_ts").alias("ts"), F.lit("ONLINE").alias("event"), on_msg.alias("message"))
+    return offline.unionByName(online)
+
+
+def first_events(first: DataFrame, style: str) -> DataFrame:
+    """The ONLINE event of each device's first beat."""
+    msg = (F.concat(F.col("device"), F.lit(" was online @ "), iso_millis(F.col("ts"))) if style == "presence"
+           else F.concat(F.col("device"), F.lit(" is ONLINE")))
+    return first.select("device", "ts", F.lit("ONLINE").alias("event"), msg.alias("message"))
 
 
 # Escalation tiers of silence: a warning after 2 hours, a failure after 3 hours.
@@ -108,17 +118,21 @@ def heartbeat_escalation(beats: DataFrame, tiers: Sequence[tuple[str, float]] =
     """One event per tier whose silence a gap exceeds, stamped t + tier, and 'online' at
     the next beat when any tier fired in the gap."""
     as_of = latest_beat(beats) if as_of is None else as_of
-    nb = _with_next_beat(beats, as_of, bucket_seconds)
-    nb = nb.withColumn("_gap", F.coalesce(F.unix_micros("next_ts"), F.unix_micros(as_of)) - F.unix_micros("ts"))
+    return gap_tiers(_with_next_beat(beats, as_of, bucket_seconds), as_of, tiers).drop("since")
+
+
+def gap_tiers(gaps: DataFrame, as_of: Column, tiers: Sequence[tuple[str, float]]) -> DataFrame:
+    """Tier events of beats with their next ones (device, ts, next_ts). ``since`` names the beat before the silence."""
+    nb = gaps.withColumn("_gap", F.coalesce(F.unix_micros("next_ts"), F.unix_micros(as_of)) - F.unix_micros("ts"))
     fired = F.array(*[F.when(F.col("_gap") > F.lit(int(x * _US)),
                              F.struct(F.timestamp_micros(F.unix_micros("ts") + F.lit(int(x * _US))).alias("ts"),
                                       F.lit(name).alias("event")))
                       for name, x in tiers])
     fired = F.filter(fired, lambda e: e.isNotNull())
-    ev = nb.select("device", "next_ts", fired.alias("_f"))
-    tier_rows = ev.select("device", F.explode("_f").alias("_e")).select("device", "_e.ts", "_e.event")
+    ev = nb.select("device", F.col("ts").alias("since"), "next_ts", fired.alias("_f"))
+    tier_rows = ev.select("device", "since", F.explode("_f").alias("_e")).select("device", "since", "_e.ts", "_e.event")
     online = ev.where((F.size("_f") > 0) & F.col("next_ts").isNotNull()).select(
-        "device", F.col("next_ts").alias("ts"), F.lit("online").alias("event"))
+        "device", "since", F.col("next_ts").alias("ts"), F.lit("online").alias("event"))
     return tier_rows.unionByName(online)
 
 

@@ -41,7 +41,7 @@ def observation_parse(records: DataFrame) -> DataFrame:
         F.when(bp, json_whole(v, "$.body.pulse", "int")).alias("pulse"),
         F.when(bp, json_whole(v, "$.body.systolic", "int")).alias("systolic"),
         F.when(bp, json_whole(v, "$.body.diastolic", "int")).alias("diastolic"),
-        is_json_object(v, F.col("value")).alias("_obj"))
+        is_json_object(F.col("value")).alias("_obj"))
     return (parsed.where(F.col("_obj") & F.col("device_id").isNotNull() & F.col("observed_at").isNotNull()
                          & F.col("type").isin(OBSERVATION_TYPES)).drop("_obj"))
 
@@ -53,7 +53,7 @@ def install_events(records: DataFrame) -> DataFrame:
         "partition", "offset",
         json_string(v, "$.event").alias("event"), json_string(v, "$.deviceId").alias("device_id"),
         json_whole(v, "$.patientId", "bigint").alias("patient_id"),
-        iso_instant(json_string(v, "$.at")).alias("at"), is_json_object(v, F.col("value")).alias("_obj"))
+        iso_instant(json_string(v, "$.at")).alias("at"), is_json_object(F.col("value")).alias("_obj"))
     return ev.where(F.col("_obj") & F.col("event").isin("installed", "uninstalled") & F.col("device_id").isNotNull()
                     & F.col("patient_id").isNotNull() & F.col("at").isNotNull()).drop("_obj")
 

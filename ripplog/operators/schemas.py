@@ -120,7 +120,7 @@ def versioned_decode(records: DataFrame, versions: dict[int, tuple[int, list[Fie
         has = [s for s, names in writers.items() if f.name in names]
         writer_has = F.col("schema_id").isin(has) if has else F.lit(False)
         cols.append(F.when(writer_has, _typed(F.col("_v"), f)).otherwise(_default(f)).alias(f.name))
-    decoded = d.where(known & is_json_object(F.col("_v"), F.col("value"))).select("partition", "offset", "schema_id", *cols)
+    decoded = d.where(known & is_json_object(F.col("value"))).select("partition", "offset", "schema_id", *cols)
     dead = d.where(~known).select("partition", "offset", "schema_id", "value",
                                   F.lit("unknown_schema_id").alias("reason"))
     return decoded, dead
@@ -199,7 +199,7 @@ def validate_records(records: DataFrame, registry: dict[int, list[Field]]) -> Da
     ok = F.lit(False)
     for schema_id, fields in registry.items():
         required = [f for f in fields if not f.has_default]
-        cond = is_json_object(F.col("_v"), F.col("value"))
+        cond = is_json_object(F.col("value"))
         for f in required:
             cond = cond & _conforms(F.col("_v"), f)
         ok = F.when(F.col("schema_id") == schema_id, cond).otherwise(ok)

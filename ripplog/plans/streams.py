@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import liveness
 from ..operators import patients as pt
 from ..operators.delivery import observation_reason, payment_reason
 from ..operators.log import end_offsets, read_committed
@@ -18,7 +17,7 @@ from ..operators.patients import observation_parse
 from ..session import fresh_dir, materialize, use_utc
 from ..sources.log import distinct_records, read_table
 from ..sources.schemas import CONSUMER_COMMITS, CONSUMER_DELIVERIES, TOPIC_RECORDS
-from ..streaming import counts, restated
+from ..streaming import counts, restated, silences
 from ..streaming.archive import archive_log, read_archive
 from ..streaming.jobs import (
     first_per_key, lag_table, latest_row_upserts, observation_stream, payment_ids, route_stream, snapshot_of,
@@ -54,24 +53,27 @@ def _landed(spark: SparkSession, root: str, topics: list[str], name: str) -> Dat
     return landed_log(log_stream(spark, root, topics, LOG_FILE), f"{work}/log", f"{work}/checkpoint")
 
 
-def _landed_beats(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return materialize(liveness.heartbeats(_landed(spark, root, ["device-heartbeat"], name).select("timestamp", "key")))
+def _watched(spark: SparkSession, root: str, watch: silences.Watch, name: str) -> DataFrame:
+    use_utc(spark)
+    work = fresh_dir(spark, name)
+    log = log_stream(spark, root, ["device-heartbeat"], LOG_FILE)
+    silences.watch_devices(log.select(F.col("key").alias("device"), F.col("timestamp").alias("ts")), watch, work, f"{work}/checkpoint")
+    return silences.status_events(spark, work)
 
 
 def heartbeat_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    """OFFLINE/ONLINE alerts (20 s timeout, 5 s checks) over the heartbeats landed so far."""
-    return liveness.heartbeat_events(_landed_beats(spark, root, "heartbeat-monitor"), 20, 5, style="alerts")
+    """OFFLINE/ONLINE alerts (20 s timeout, 5 s checks) published to the device-status topic as heartbeats arrive."""
+    return _watched(spark, root, silences.timeout_watch(20, 5), "heartbeat-monitor")
 
 
 def device_presence_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Presence over the heartbeats landed so far: first beat, offline after 60 s (5 s checks), back online."""
-    beats = _landed_beats(spark, root, "device-presence")
-    return liveness.heartbeat_events(beats, 60, 5, announce_first=True, style="presence")
+    """Presence on the device-status topic: first beat, offline after 60 s (5 s checks), back online."""
+    return _watched(spark, root, silences.timeout_watch(60, 5, "presence", announce_first=True), "device-presence")
 
 
 def device_escalation_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Escalation over the heartbeats landed so far: warning after 2 h, failure after 3 h of silence, back online."""
-    return liveness.heartbeat_escalation(_landed_beats(spark, root, "device-escalation"))
+    """Escalation on the device-status topic: warning after 2 h, failure after 3 h of silence, back online."""
+    return _watched(spark, root, silences.tier_watch(), "device-escalation").drop("message")
 
 
 def _routed(spark, root, topic, reason, good_topic, name):

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ripplog.functions.parse import is_json_object, json_value
+from ripplog.functions.parse import is_json_object
 from ripplog.functions.text import words
 from ripplog.operators.patients import install_intervals, patient_enrich
 from ripplog.operators.text import approx_word_topk
@@ -13,10 +13,10 @@ from ripplog.operators.text import approx_word_topk
 
 @pytest.mark.parametrize("text, good", [
     ('{"a": 1}', True), (' {"a": {"b": []}} \n', True), ('{"a": 1} x', False), ('{"a": 1}{"a": 2}', False),
-    ('{"a": 1}}', False), ('{"a": 1}] x', False), ("[1]", False), ("", False), (None, False),
+    ('{"a": 1}}', False), ('{"a": 1}] x', False), ('{"a": 1}, 2', False), ('{"a": 1}, "b": 2', False), ("[1]", False), ("", False), (None, False),
 ])
 def test_json_objects_stand_alone(spark, text, good):
-    row = spark.createDataFrame([(text,)], "t string").select(is_json_object(json_value(F.col("t")), F.col("t"))).first()
+    row = spark.createDataFrame([(text,)], "t string").select(is_json_object(F.col("t"))).first()
     assert row[0] is good
 
 
