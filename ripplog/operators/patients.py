@@ -8,6 +8,8 @@ multiply rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,31 +33,36 @@ def observation_parse(records: DataFrame) -> DataFrame:
     """
     v = json_value(F.col("value"))
     kind = json_string(v, "$.header.type")
-    observed = iso_instant(json_string(v, "$.header.observedAt"))
-    device = json_string(v, "$.header.deviceId")
-    bp = kind == "bloodPressure"
-    parsed = records.select(
-        "partition", "offset", *[c for c in ("timestamp",) if c in records.columns],
-        device.alias("device_id"), observed.alias("observed_at"), kind.alias("type"),
-        F.when(kind == "weight", json_number(v, "$.body.weightKg")).alias("weight_kg"),
-        F.when(bp, json_whole(v, "$.body.pulse", "int")).alias("pulse"),
-        F.when(bp, json_whole(v, "$.body.systolic", "int")).alias("systolic"),
-        F.when(bp, json_whole(v, "$.body.diastolic", "int")).alias("diastolic"),
-        is_json_object(F.col("value")).alias("_obj"))
-    return (parsed.where(F.col("_obj") & F.col("device_id").isNotNull() & F.col("observed_at").isNotNull()
-                         & F.col("type").isin(OBSERVATION_TYPES)).drop("_obj"))
+    reading = F.struct(
+        json_string(v, "$.header.deviceId").alias("device_id"), iso_instant(json_string(v, "$.header.observedAt")).alias("observed_at"),
+        kind.alias("type"), json_number(v, "$.body.weightKg").alias("weight_kg"),
+        *(json_whole(v, f"$.body.{c}", "int").alias(c) for c in ("pulse", "systolic", "diastolic")), is_json_object(F.col("value")).alias("_obj"))
+    good = _readable(records, reading, lambda r: r["_obj"] & r["device_id"].isNotNull() & r["observed_at"].isNotNull() & r["type"].isin(OBSERVATION_TYPES))
+    return good.select(
+        "partition", "offset", *[c for c in ("timestamp",) if c in records.columns], "_r.device_id", "_r.observed_at", "_r.type",
+        F.when(F.col("_r.type") == "weight", F.col("_r.weight_kg")).alias("weight_kg"),
+        *(F.when(F.col("_r.type") == "bloodPressure", F.col(f"_r.{c}")).alias(c) for c in ("pulse", "systolic", "diastolic")))
+
+
+def _readable(records: DataFrame, fields: Column, good: Callable[[Column], Column]) -> DataFrame:
+    """Records with their ``fields`` as ``_r``, without those that are not good.
+
+    As items of an array the fields are read once for each record. A plain filter would be moved before
+    the reading and parse the text again for each of its conditions.
+    """
+    return records.select(*[c for c in records.columns if c != "value"], F.explode(F.filter(F.array(fields), good)).alias("_r"))
 
 
 def install_events(records: DataFrame) -> DataFrame:
     """Readable install records: (device_id, patient_id, event, at, partition, offset)."""
     v = json_value(F.col("value"))
-    ev = records.select(
-        "partition", "offset",
+    event = F.struct(
         json_string(v, "$.event").alias("event"), json_string(v, "$.deviceId").alias("device_id"),
         json_whole(v, "$.patientId", "bigint").alias("patient_id"),
         iso_instant(json_string(v, "$.at")).alias("at"), is_json_object(F.col("value")).alias("_obj"))
-    return ev.where(F.col("_obj") & F.col("event").isin("installed", "uninstalled") & F.col("device_id").isNotNull()
-                    & F.col("patient_id").isNotNull() & F.col("at").isNotNull()).drop("_obj")
+    good = _readable(records.select("partition", "offset", "value"), event, lambda r: (
+        r["_obj"] & r["event"].isin("installed", "uninstalled") & r["device_id"].isNotNull() & r["patient_id"].isNotNull() & r["at"].isNotNull()))
+    return good.select("partition", "offset", "_r.event", "_r.device_id", "_r.patient_id", "_r.at")
 
 
 def install_intervals(events: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
