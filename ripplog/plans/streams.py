@@ -18,6 +18,7 @@ from ..session import fresh_dir, materialize, use_utc
 from ..sources.log import distinct_records, read_table
 from ..sources.schemas import CONSUMER_COMMITS, CONSUMER_DELIVERIES, TOPIC_RECORDS
 from ..streaming import counts, restated, silences
+from ..streaming import patients as live
 from ..streaming.archive import archive_log, read_archive
 from ..streaming.jobs import (
     first_per_key, lag_table, latest_row_upserts, observation_stream, payment_ids, route_stream, snapshot_of,
@@ -194,16 +195,12 @@ def stream_patient_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Normal-to-high blood-pressure alarms over the readings and installs landed so far.
-
-    Readings of one device at one time count once: the first by partition and offset.
-    """
-    log = _landed(spark, root, ["device-event", "device-installation"], "patient-monitor")
-    readings = enrich_landed(log, read_table(spark, root, "patients"))
-    rest = [c for c in readings.columns if c not in ("partition", "offset", "device_id", "observed_at")]
-    first = readings.groupBy("device_id", "observed_at").agg(F.min(F.struct("partition", "offset", *rest)).alias("r"))
-    alarms = pt.bp_alarm(materialize(first.select("device_id", "observed_at", "r.*")), ("edge",), extra=("device_id",))
-    return alarms.select("patient_id", "device_id", "observed_at", "systolic", "diastolic")
+    """Normal-to-high blood-pressure alarms, published with changed vitals as readings and installs arrive."""
+    use_utc(spark)
+    work = fresh_dir(spark, "patient-monitor")
+    log = log_stream(spark, root, ["device-event", "device-installation"], LOG_FILE)
+    live.watch_patients(log, read_table(spark, root, "patients"), work, f"{work}/checkpoint")
+    return live.published_alarms(spark, work).select("patient_id", "device_id", "observed_at", "systolic", "diastolic")
 
 
 def patient_monitor_stream_installs(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ INSTALLS = "partition int, offset bigint, event string, device_id string, patien
 SAMPLES = "group string, topic string, partition int, committed_at timestamp, committed_offset bigint"
 
 
-def _store(rows: DataFrame, table: str, batch_id: int, schema: str) -> DataFrame:
+def store(rows: DataFrame, table: str, batch_id: int, schema: str) -> DataFrame:
     """Write a micro-batch's rows and return those of all batches up to it, with their ``batch_id``."""
     rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     stored = rows.sparkSession.read.schema(f"{schema}, batch_id bigint").parquet(table)
@@ -47,9 +47,9 @@ def enrich_readings(records: DataFrame, patients: DataFrame, table: str, checkpo
     def enrich(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch.select("topic", "partition", "offset", "value"))
         arrived = materialize(pt.install_events(rows.where(F.col("topic") == "device-installation")))
-        installs = _store(arrived, f"{table}/installs", batch_id, INSTALLS)
+        installs = store(arrived, f"{table}/installs", batch_id, INSTALLS)
         parsed = pt.observation_parse(rows.where(F.col("topic") == "device-event"))
-        readings = _store(parsed.select("partition", "offset", "device_id", "observed_at"), f"{table}/readings", batch_id, READINGS)
+        readings = store(parsed.select("partition", "offset", "device_id", "observed_at"), f"{table}/readings", batch_id, READINGS)
         changed = arrived.select("device_id", F.lit(True).alias("changed")).distinct()
         touched = readings.join(changed, "device_id", "left").where(F.col("changed") | (F.col("batch_id") == batch_id))
         touched = materialize(touched.drop("changed", "batch_id").distinct())
@@ -75,7 +75,7 @@ def raise_lag_alerts(commits: DataFrame, positions: DataFrame, table: str, check
     def judge(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.select(*keys, "committed_at", "committed_offset").where(F.col("committed_offset").isNotNull()).distinct())
         touched = arrived.select(*keys).distinct()
-        stored = _store(arrived, f"{table}/samples", batch_id, SAMPLES).drop("batch_id")
+        stored = store(arrived, f"{table}/samples", batch_id, SAMPLES).drop("batch_id")
         samples = materialize(stored.join(touched, keys, "left_semi"))
         read = positions.join(F.broadcast(touched.select("topic", "partition").distinct()), ["topic", "partition"], "left_semi")
         lags = progress.consumer_lag_history(samples, read)
