@@ -1,117 +1,58 @@
 """Vitals pattern alerts driven by a knowledge base of rules, and device failure risk.
 
 The knowledge base is a table, so rules are data: a clinic adds or tunes a
-pattern without changing code. Each rule is evaluated per patient in time
-order with the bucketed scans, so one busy patient is not one task.
+pattern without changing code.
 """
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .liveness import latest_beat
 from .log import day_of, scalar
-from .ordered import time_bucket, with_filled, with_next, with_running_sums
-
-# A starter knowledge base of common vital-sign warning rules:
-# (pattern_id, vital, kind, threshold, readings, window_hours, description).
-# kind 'above' / 'below': `readings` consecutive readings beyond the threshold;
-# kind 'rise': an increase of at least `threshold` within `window_hours`.
-DEFAULT_PATTERNS = [
-    ("hypertensive_crisis", "systolic", "above", 180.0, 1, None, "systolic above 180 mmHg"),
-    ("sustained_hypertension", "systolic", "above", 140.0, 3, None, "three readings in a row above 140 mmHg"),
-    ("diastolic_crisis", "diastolic", "above", 120.0, 1, None, "diastolic above 120 mmHg"),
-    ("tachycardia", "pulse", "above", 100.0, 3, None, "pulse above 100 three readings in a row"),
-    ("bradycardia", "pulse", "below", 50.0, 3, None, "pulse below 50 three readings in a row"),
-    ("rapid_weight_gain", "weight_kg", "rise", 2.0, 1, 48.0, "weight up 2 kg or more within 48 hours"),
-]
-
-PATTERN_SCHEMA = ("pattern_id string, vital string, kind string, threshold double, readings int, "
-                  "window_hours double, description string")
+from .ordered import time_bucket, with_next
 
 ORDER = ["observed_at", "partition", "offset"]
 
-
-def knowledge_base(spark: SparkSession, patterns=None) -> DataFrame:
-    """The pattern table (the default starter set unless ``patterns`` is given)."""
-    return spark.createDataFrame(patterns or DEFAULT_PATTERNS, PATTERN_SCHEMA)
+COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
 
 
-def _readings(enriched: DataFrame, vital: str) -> DataFrame:
-    return enriched.where(F.col(vital).isNotNull()).select(
-        "patient_id", *ORDER, F.col(vital).cast("double").alias("x"))
+def vitals_pattern_alerts(enriched: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Readings that complete a risky pattern, with the pattern, the reading's value and the time of the first reading counted.
 
+    A pattern is complete when at least ``min_readings`` readings of its ``vital``, this one included, meet its
+    comparison with the threshold within the last ``window_s`` seconds. ``patterns`` is a small table that clinics
+    edit; it is read on the driver. Repeated patterns count once; ones with nulls never match.
 
-def _sustained(enriched: DataFrame, rules, bucket_seconds: int) -> DataFrame:
-    """Every 'above'/'below' rule in one pair of scans over the patient's observations.
-
-    Per rule: the running count of readings of its vital, and the count at the last
-    reading within limits; a reading alerts when the run beyond the threshold since
-    then reaches the rule's length, once per episode.
-    """
-    reading = {}
-    hit = {}
-    for i, r in enumerate(rules):
-        v = F.col(r["vital"])
-        beyond = v > r["threshold"] if r["kind"] == "above" else v < r["threshold"]
-        reading[f"_n{i}"] = v.isNotNull().cast("bigint")
-        hit[i] = v.isNotNull() & beyond
-    base = enriched.select("patient_id", *ORDER, *{r["vital"] for r in rules})
-    for i in hit:
-        base = base.withColumn(f"_hit{i}", hit[i])
-    counted = with_running_sums(base, ["patient_id"], ORDER, reading, time_bucket(F.col("observed_at"), bucket_seconds))
-    for i, r in enumerate(rules):
-        counted = counted.withColumn(f"_calm{i}", F.when(F.col(r["vital"]).isNotNull() & ~F.col(f"_hit{i}"),
-                                                         F.col(f"_n{i}")))
-    filled = with_filled(counted, ["patient_id"], ORDER, [f"_calm{i}" for i in range(len(rules))],
-                         time_bucket(F.col("observed_at"), bucket_seconds), "last", forward=True, inclusive=True)
-    alerts = []
-    for i, r in enumerate(rules):
-        run = F.col(f"_n{i}") - F.coalesce(F.col(f"last_calm{i}"), F.lit(0))
-        alerts.append(F.when(F.col(f"_hit{i}") & (run == r["readings"]),
-                             F.struct(F.lit(r["pattern_id"]).alias("pattern_id"),
-                                      F.col(r["vital"]).cast("double").alias("value"))))
-    fired = filled.select("patient_id", *ORDER, F.explode(F.filter(F.array(*alerts), lambda a: a.isNotNull())).alias("_a"))
-    return fired.select("_a.pattern_id", "patient_id", *ORDER, "_a.value")
-
-
-def _rise(readings: DataFrame, rule) -> DataFrame:
-    """Readings at least ``threshold`` above the lowest reading of the preceding window.
-
-    Each reading is also copied into the next window-sized bucket as context, so
-    a bounded range frame within (patient, bucket) sees the whole preceding window.
+    Readings are grouped by patient, pattern and time range. Each also goes to the next range as context, so that a
+    range sees the whole window before it, and no patient's readings meet in one task.
     """
-    pid, threshold, hours = rule["pattern_id"], rule["threshold"], rule["window_hours"]
-    width = int(hours * 3600 * 1_000_000)
-    us = F.unix_micros("observed_at")
-    b = F.floor(us / F.lit(width)).cast("bigint")
-    own = readings.withColumn("_b", b).withColumn("_own", F.lit(True))
-    halo = readings.withColumn("_b", b + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(halo).withColumn("_us", us)
-    w = Window.partitionBy("patient_id", "_b").orderBy("_us").rangeBetween(-width, -1)
-    low = both.withColumn("_low", F.min("x").over(w))
-    return low.where(F.col("_own") & (F.col("x") - F.col("_low") >= threshold)).select(
-        F.lit(pid).alias("pattern_id"), "patient_id", *ORDER, F.col("x").alias("value"))
-
-
-def vitals_pattern_alerts(enriched: DataFrame, patterns: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
-    """Alerts (pattern_id, patient_id, reading position and time, value) for every rule of the
-    knowledge base that the patient's readings match."""
-    rules = [r.asDict() for r in patterns.collect()]
-    unknown = [r["kind"] for r in rules if r["kind"] not in ("above", "below", "rise")]
+    rules = [r for r in patterns.dropDuplicates(["pattern_id"]).orderBy("pattern_id").collect() if None not in tuple(r)]
+    unknown = sorted({r.comparison for r in rules} - set(COMPARISONS))
     if unknown:
-        raise ValueError(f"unknown pattern kinds {unknown!r}")
-    runs = [r for r in rules if r["kind"] in ("above", "below")]
-    parts = [_sustained(enriched, runs, bucket_seconds)] if runs else []
-    parts += [_rise(_readings(enriched, r["vital"]), r) for r in rules if r["kind"] == "rise"]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.join(patterns.select("pattern_id", "description"), "pattern_id")
+        raise ValueError(f"unknown comparisons {unknown!r}")
+
+    def match(rule) -> Column:
+        value = F.col(rule.vital).cast("double")
+        return F.when(COMPARISONS[rule.comparison](value, rule.threshold), F.struct(
+            F.lit(rule.pattern_id).cast("bigint").alias("pattern_id"), value.alias("value"),
+            F.lit(rule.window_s * 1_000_000).cast("bigint").alias("width"), F.lit(rule.min_readings).alias("needed")))
+
+    none = F.lit(None).cast("struct<pattern_id: bigint, value: double, width: bigint, needed: int>")
+    met = enriched.select("patient_id", *ORDER, F.explode(F.array_compact(F.array(none, *map(match, rules)))).alias("m"))
+    met = met.select("patient_id", *ORDER, F.unix_micros("observed_at").alias("us"), "m.*")
+    own = F.floor(F.col("us") / F.col("width"))
+    placed = met.withColumn("range", F.explode(F.array(own, own + 1))).withColumn("context", F.col("range") > own)
+    window = Window.partitionBy("patient_id", "pattern_id", "range").orderBy(*ORDER)
+    first = F.coalesce(*(F.when(F.col("needed") == n, F.lag("us", n - 1).over(window)) for n in sorted({r.min_readings for r in rules})), F.lit(None))
+    found = placed.withColumn("first", first).where(~F.col("context") & (F.col("us") - F.col("first") <= F.col("width")))
+    return found.select("pattern_id", "patient_id", *ORDER, "value", F.timestamp_micros("first").alias("since"))
 
 
 def device_daily_features(beats: DataFrame, dead_letters: DataFrame, warn_s: float = 2 * 3600,

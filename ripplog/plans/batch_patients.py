@@ -102,7 +102,7 @@ def hospital_alarm_routing(spark: SparkSession, root: str) -> DataFrame:
 
 def vitals_pattern_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for patients whose vitals follow a risky pattern of the knowledge base."""
-    return patterns.vitals_pattern_alerts(_enriched(spark, root), patterns.knowledge_base(spark))
+    return patterns.vitals_pattern_alerts(_enriched(spark, root), read_table(spark, root, "vitals_patterns"))
 
 
 def device_failure_prediction(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Declared schemas of every table the jobs read. Nothing is inferred."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 HEADER = StructType([StructField("key", StringType()), StructField("value", StringType())])
@@ -82,6 +82,15 @@ NURSE_ASSIGNMENTS = StructType([
     StructField("unassigned_at", TimestampType()),
 ])
 
+VITALS_PATTERNS = StructType([
+    StructField("pattern_id", LongType()),
+    StructField("vital", StringType()),
+    StructField("comparison", StringType()),
+    StructField("threshold", DoubleType()),
+    StructField("window_s", LongType()),
+    StructField("min_readings", IntegerType()),
+])
+
 TABLES = {
     "topic_records": TOPIC_RECORDS,
     "consumer_commits": CONSUMER_COMMITS,
@@ -90,6 +99,7 @@ TABLES = {
     "schema_fields": SCHEMA_FIELDS,
     "patients": PATIENTS,
     "nurse_assignments": NURSE_ASSIGNMENTS,
+    "vitals_patterns": VITALS_PATTERNS,
 }
 
 # The log's own columns, named as Spark's Kafka source names them.
