@@ -249,13 +249,36 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.R
         yield pairs_of(table, np.full(table.num_rows, table.num_rows))
 
 
-def pairs_between_groups(shared: DataFrame, roots: DataFrame, texts: DataFrame, size: int, threshold: int, block: int = 2_000) -> DataFrame:
+def parities(nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The parity bits of each node's set."""
+    wanted = materialize(nodes.select("node").distinct())
+    return materialize(texts.join(_small(wanted), "node", "left_semi").select("node", _parity(size)("text").alias("bits")))
+
+
+def near_centers(shared: DataFrame, bits: DataFrame, threshold: int) -> DataFrame:
+    """Each set (a) with the central set (b) that it meets most often, if the filters let them link."""
+
+    @F.arrow_udf("bigint")
+    def differing(ones: pa.Array, others: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint64).reshape(len(side), -1) for side in (ones, others))
+        return pa.array(np.bitwise_count(a ^ b).sum(1, dtype=np.int64))
+
+    center = F.col("center")
+    met = shared.filter(F.col("node") != center["node"]).filter(may_link(F.col("n"), F.col("at"), center["n"], center["at"], threshold))
+    votes = met.groupBy(F.col("node").alias("a"), center["node"].alias("b")).agg(
+        F.count("*").alias("votes"), F.first(F.col("n") + center["n"]).alias("sizes"))
+    best = votes.groupBy("a").agg(F.max(F.struct("votes", "b", "sizes")).alias("best")).select("a", "best.b", "best.sizes")
+    for end in ("a", "b"):
+        best = best.join(bits.select(F.col("node").alias(end), F.col("bits").alias(f"bits_{end}")), end)
+    allowed = F.col("sizes") - 2 * F.ceil(threshold * F.col("sizes") / (100 + threshold))
+    return best.filter(differing("bits_a", "bits_b") <= allowed).select("a", "b")
+
+
+def pairs_between_groups(shared: DataFrame, roots: DataFrame, bits: DataFrame, threshold: int, block: int = 2_000) -> DataFrame:
     """Candidate pairs (a, b) of sets in different groups, with their groups and in how many parity bits they differ."""
     labelled = shared.select("gram", "node", "n", "at", "place", "sets").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most").select("gram")
     rows = materialize(labelled.join(mixed, "gram", "left_semi"))
-    wanted = materialize(rows.select("node").distinct())
-    bits = texts.join(_small(wanted), "node", "left_semi").select("node", _parity(size)("text").alias("bits"))
     own, last = F.floor((F.col("place") - 1) / block), F.floor((F.col("sets") - 1) / block)
     sent = rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).join(bits, "node")
     sent = sent.select("gram", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "n", "at", "root", "block", "bits")
@@ -284,14 +307,11 @@ def similar_documents(
     texts = told.join(_small(surplus), "row", "left_anti").select("node", "n", "text")
 
     shared = materialize(shared_prefixes(texts, size, threshold))
-    center = F.col("center")
-    first = shared.filter(F.col("node") != center["node"]).filter(may_link(F.col("n"), F.col("at"), center["n"], center["at"], threshold))
-    votes = first.groupBy("node", center["node"].alias("center")).agg(F.count("*").alias("votes"))
-    best = votes.groupBy("node").agg(F.max(F.struct("votes", "center"))["center"].alias("b")).withColumnRenamed("node", "a")
-    links = materialize(verified(best, texts, size, threshold))
+    bits = parities(shared, texts, size)
+    links = materialize(verified(near_centers(shared, bits, threshold), texts, size, threshold))
     roots = components(links)
 
-    pairs = materialize(pairs_between_groups(shared, roots, texts, size, threshold))
+    pairs = materialize(pairs_between_groups(shared, roots, bits, threshold))
     groups = [F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high")]
     nearest = pairs.groupBy(*groups).agg(F.min(F.struct("differing", "a", "b")).alias("pair")).select("pair.a", "pair.b")
     links = materialize(links.union(verified(nearest, texts, size, threshold)))
