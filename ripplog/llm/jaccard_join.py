@@ -165,7 +165,7 @@ def shared_prefixes(texts: DataFrame, size: int, threshold: int) -> DataFrame:
 
 
 def _small(rows: DataFrame, most: int = 500_000) -> DataFrame:
-    """Written rows of one or two numbers: sent to all tasks if they are few, so that texts stay where they are."""
+    """Short rows that are already written: sent to all tasks if they are few, so that the other side stays where it is."""
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
@@ -276,11 +276,11 @@ def near_centers(shared: DataFrame, bits: DataFrame, threshold: int) -> DataFram
 
 def pairs_between_groups(shared: DataFrame, roots: DataFrame, bits: DataFrame, threshold: int, block: int = 2_000) -> DataFrame:
     """Candidate pairs (a, b) of sets in different groups, with their groups and in how many parity bits they differ."""
-    labelled = shared.select("gram", "node", "n", "at", "place", "sets").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    labelled = shared.select("gram", "node", "n", "at", "place", "sets").join(_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most").select("gram")
     rows = materialize(labelled.join(mixed, "gram", "left_semi"))
     own, last = F.floor((F.col("place") - 1) / block), F.floor((F.col("sets") - 1) / block)
-    sent = rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).join(bits, "node")
+    sent = rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).join(_small(bits, 100_000), "node")
     sent = sent.select("gram", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "n", "at", "root", "block", "bits")
     keys = ["gram", "low", "high"]
     found = sent.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
