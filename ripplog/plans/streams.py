@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import patients as pt
 from ..operators.delivery import observation_reason, payment_reason
-from ..operators.log import end_offsets, read_committed
+from ..operators.log import end_offsets
 from ..operators.patients import observation_parse
 from ..session import fresh_dir, materialize, use_utc
 from ..sources.log import distinct_records, read_table
@@ -164,19 +164,21 @@ def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
     return last.select("group", "topic", "partition", "_r.current_offset", "_r.end_offset", "_r.lag")
 
 
+def _committed_orders(spark: SparkSession, root: str, name: str) -> DataFrame:
+    use_utc(spark)
+    work = fresh_dir(spark, name)
+    publish_committed(log_stream(spark, root, ["orders"], LOG_FILE), f"{work}/orders-committed", f"{work}/checkpoint")
+    return published_rows(spark, f"{work}/orders-committed", ORDERS)
+
+
 def stream_read_committed(spark: SparkSession, root: str) -> DataFrame:
-    """The orders landed so far as a read-committed consumer sees them."""
-    orders = _landed(spark, root, ["orders"], "read-committed")
-    columns = ["partition", "offset", "timestamp", "key", "value", "producer_id", "marker"]
-    return read_committed(materialize(orders.select(*columns))).select("partition", "offset", "key", "value")
+    """Order records as a read-committed consumer gets them: released once their commit has arrived."""
+    return _committed_orders(spark, root, "read-committed").select("partition", "offset", "key", "value")
 
 
 def transactional_publish(spark: SparkSession, root: str) -> DataFrame:
     """Committed order records copied to an output folder, each micro-batch atomically."""
-    use_utc(spark)
-    work = fresh_dir(spark, "transactional-publish")
-    publish_committed(log_stream(spark, root, ["orders"], LOG_FILE), f"{work}/orders-committed", f"{work}/checkpoint")
-    return published_rows(spark, f"{work}/orders-committed", ORDERS).select("partition", "offset", "timestamp", "key", "value")
+    return _committed_orders(spark, root, "transactional-publish").select("partition", "offset", "timestamp", "key", "value")
 
 
 def enrich_landed(log: DataFrame, patients_table: DataFrame) -> DataFrame:

@@ -7,44 +7,55 @@ topic folder; a restarted job resumes from its checkpoint without recounting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import geo, text
-from .source import batch_folder_writer, distinct_stream, run_available
+from .once import land_once
+from .source import batch_folder_writer, run_available
 
 
-def word_tokens_stream(records: DataFrame) -> DataFrame:
-    """Word tokens of a (de-duplicated) text-lines stream."""
-    return text.tokenize(records.select("partition", "offset", "value"))
+def word_tokens(records: DataFrame) -> DataFrame:
+    """The words of text-lines records."""
+    return text.tokenize(records.select("partition", "offset", "value")).select("word")
 
 
-def parked_keys_stream(records: DataFrame) -> DataFrame:
-    """location_key of every parked fix of a (de-duplicated) gps-fixes stream."""
+def parked_keys(records: DataFrame) -> DataFrame:
+    """location_key of every parked fix of gps-fixes records."""
     fixes = geo.gps_parse(records.select("partition", "offset", "value"))
     return geo.geohash_key(geo.parked_filter(fixes)).select("location_key")
 
 
-def publish_running_counts(stream: DataFrame, key: str, counts_topic: str, checkpoint: str) -> None:
-    """Count rows per ``key`` since the start and publish every changed count.
+def publish_running_counts(records: DataFrame, keys: Callable[[DataFrame], DataFrame], counts_topic: str, checkpoint: str) -> None:
+    """Count the keys found in the records since the start, and publish every changed count.
 
+    ``keys`` turns records into rows with one key column. Records are de-duplicated first, and
+    only the key counts of each micro-batch go on to the running sums.
     The counts topic receives (key, value) records: the key text and the count
     as decimal text, one folder per micro-batch, written once even on retry.
     """
-    counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+
+    def counted(new: DataFrame) -> DataFrame:
+        found = keys(new)
+        return found.groupBy(F.col(found.columns[0]).alias("key")).agg(F.count(F.lit(1)).alias("count"))
 
     def as_records(df: DataFrame) -> DataFrame:
-        return df.select(F.col(key).alias("key"), F.col("count").cast("string").alias("value"))
+        return df.select("key", F.col("count").cast("string").alias("value"))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(counts_topic, as_records))
-    run_available(writer, checkpoint)
+    land_once(records, f"{checkpoint}/arrivals", counted)
+    arrivals = records.sparkSession.readStream.schema("key string, count bigint, batch_id bigint").parquet(f"{checkpoint}/arrivals/rows")
+    sums = arrivals.groupBy("key").agg(F.sum("count").alias("count"))
+    writer = sums.writeStream.outputMode("update").foreachBatch(batch_folder_writer(counts_topic, as_records))
+    run_available(writer, f"{checkpoint}/sums")
 
 
 def word_count_stream(log: DataFrame, counts_topic: str, checkpoint: str) -> None:
     """Running word counts of a text-lines log stream."""
-    publish_running_counts(word_tokens_stream(distinct_stream(log)), "word", counts_topic, checkpoint)
+    publish_running_counts(log, word_tokens, counts_topic, checkpoint)
 
 
 def parking_count_stream(log: DataFrame, counts_topic: str, checkpoint: str) -> None:
     """Running parked-observation counts per vehicle@cell of a gps-fixes log stream."""
-    publish_running_counts(parked_keys_stream(distinct_stream(log)), "location_key", counts_topic, checkpoint)
+    publish_running_counts(log, parked_keys, counts_topic, checkpoint)

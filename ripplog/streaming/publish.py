@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..operators.liveness import device_status
 from ..operators.log import assign_transactions, stable_offsets
 from ..session import materialize
-from .source import distinct_stream, run_available
+from .once import seen_offsets, unseen_records
+from .source import run_available
 
 LISTED = "batch_id bigint, attempt string"
 ORDERS = "partition int, offset bigint, timestamp timestamp, key string, value string, producer_id bigint, marker string"
@@ -61,26 +62,31 @@ def publish_committed(records: DataFrame, folder: str, checkpoint: str) -> None:
 
     A record is published once its transaction has committed and no earlier one of its partition
     is open. Until then it waits beside the table, from where the next micro-batch takes it up.
-    Markers stay there for good: they also decide records that arrive after them. What is published
-    is never withdrawn, should an older open transaction turn up later. Copies count once.
+    Markers also decide records that arrive after them. Of successive markers of a producer with the same
+    outcome only the last one stays, which decides the same offsets; what waits thus stops growing once
+    transactions are closed. A producer's markers in a partition must arrive in order, its records need not.
+    What is published is never withdrawn, should an older open transaction turn up later. Copies count once.
     """
     create_table(records.sparkSession, folder, ORDERS)
+    seen = seen_offsets(f"{folder}/seen")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         attempt = f"{batch_id}-{uuid.uuid4().hex}"
         waiting = latest_version(spark, folder, ORDERS, before=batch_id, part="waiting")
-        rows = materialize(batch.select(*waiting.columns).unionByName(waiting))
+        new = unseen_records(batch.select("topic", *waiting.columns), batch_id, seen).drop("topic")
+        rows = materialize(new.unionByName(waiting))
         decided = materialize(assign_transactions(rows))
         stable = stable_offsets(decided).select("partition", "last_stable_offset")
         placed = decided.join(F.broadcast(stable), "partition")
         is_marker, is_open = F.col("marker").isNotNull(), F.col("offset") >= F.col("last_stable_offset")
         committed = F.col("producer_id").isNull() | (F.col("outcome") == "COMMIT")
-        placed.where(is_marker | is_open).select(*rows.columns).write.parquet(f"{folder}/waiting/attempt={attempt}")
+        decides = is_marker & ~F.col("marker").eqNullSafe(F.col("outcome"))  # a marker's own outcome is the next marker's
+        placed.where(decides | (~is_marker & is_open)).select(*rows.columns).write.parquet(f"{folder}/waiting/attempt={attempt}")
         placed.where(~is_marker & ~is_open & committed).select(*rows.columns).write.parquet(f"{folder}/rows/attempt={attempt}")
         list_batch(spark, folder, batch_id, attempt)
 
-    run_available(distinct_stream(records).writeStream.foreachBatch(publish), checkpoint)
+    run_available(records.writeStream.foreachBatch(publish), checkpoint)
 
 
 def publish_device_status(beats: DataFrame, folder: str, checkpoint: str, timeout_s: int = 20) -> None:
