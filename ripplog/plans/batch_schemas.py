@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ..operators import schemas
 from ..session import fresh_dir, use_utc
 from ..sources.log import distinct_records, read_table, topic_records
-from ..sources.topics import append_records, assign_offsets
+from ..sources.topics import append_batch, append_records, assign_offsets, log_ends, topic_rows
 
+RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
 USER_SUBJECT = "user-profiles-value"
 
 # The candidate user-profile schema under review: id int, name string, age int, no defaults.
@@ -70,9 +71,10 @@ def topic_publish(spark: SparkSession, root: str) -> DataFrame:
     continuing each partition from its log end; the appended records are returned."""
     use_utc(spark)
     log = distinct_records(read_table(spark, root, "topic_records"), ["user-events"], ["timestamp", "key", "value"])
-    batch = log.select("timestamp", F.col("partition").alias("_sp"),
-                       F.col("offset").alias("_so"), "key", "value")
-    appended = assign_offsets(batch, log, "user-events", 8, ["timestamp", "_sp", "_so"])
     folder = fresh_dir(spark, "topics")
-    append_records(appended, folder)
-    return spark.read.parquet(folder).select("topic", "partition", "offset", "key", "value")
+    append_batch(log.select("topic", "partition", "offset", "timestamp", "key", "value"), folder, "log")
+    stored = topic_rows(spark, folder, RECORDS)
+    batch = stored.select("timestamp", F.col("partition").alias("_sp"), F.col("offset").alias("_so"), "key", "value")
+    sent = assign_offsets(batch, log_ends(spark, folder), "user-events", 8, ["timestamp", "_sp", "_so"])
+    append_batch(sent, folder, "resent")
+    return topic_rows(spark, folder, RECORDS, "resent").select("topic", "partition", "offset", "key", "value")
