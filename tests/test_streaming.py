@@ -108,6 +108,23 @@ def test_late_record_of_a_decided_transaction(spark):
     assert seen == [[1], [0, 1], [0, 1, 4]]
 
 
+def test_closed_transactions_leave_one_marker_for_each_change_of_outcome(spark):
+    """What waits does not grow with committed transactions, and late records still find their outcome."""
+    work = _work()
+    pieces = [[(1, None), (2, "COMMIT"), (4, "COMMIT")], [(5, None), (6, "COMMIT"), (9, "ABORT")], [(3, None), (8, None), (10, None), (12, "COMMIT")]]
+    waiting = []
+    for piece in pieces:
+        values = [("orders", 0, offset, f"k{offset}", 7, marker) for offset, marker in piece]
+        df = spark.createDataFrame(values, "topic string, partition int, offset long, key string, producer_id long, marker string")
+        df.select([F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TOPIC_RECORDS]).write.mode("append").parquet(f"{work}/in")
+        publish.publish_committed(table_stream(spark, f"{work}/in", TOPIC_RECORDS), f"{work}/out", f"{work}/ckpt")
+        rows = publish.latest_version(spark, f"{work}/out", publish.ORDERS, part="waiting").collect()
+        waiting.append(sorted(r.offset for r in rows))
+    assert waiting == [[4], [6, 9], [6, 9, 12]]
+    published = publish.published_rows(spark, f"{work}/out", publish.ORDERS).collect()
+    assert sorted(r.offset for r in published) == [1, 3, 5, 10]
+
+
 def test_device_status_after_each_piece(spark):
     """A device without new beats goes offline as time passes, and back online with its next beat."""
     work = _work()
