@@ -35,6 +35,7 @@ def tables(spark, tmp_path_factory):
     ("device_escalation_stream", 3),
     ("device_presence_stream", 5),
     ("idempotent_consumer_stream", 1),
+    ("patient_monitor_stream", 1),
 ])
 def test_table_folder_is_streamed(spark, tables, name, rows):
     assert getattr(streams, name)(spark, tables).count() == rows
