@@ -37,6 +37,7 @@ def tables(spark, tmp_path_factory):
     ("idempotent_consumer_stream", 1),
     ("patient_monitor_stream", 1),
     ("heartbeat_monitor_stream", 4),
+    ("patient_monitor_stream_installs", 1),
 ])
 def test_table_folder_is_streamed(spark, tables, name, rows):
     assert getattr(streams, name)(spark, tables).count() == rows
