@@ -39,6 +39,7 @@ def tables(spark, tmp_path_factory):
     ("heartbeat_monitor_stream", 4),
     ("patient_monitor_stream_installs", 1),
     ("stream_dead_letter_split", 2),
+    ("poison_pill_consumer", 3),
 ])
 def test_table_folder_is_streamed(spark, tables, name, rows):
     assert getattr(streams, name)(spark, tables).count() == rows
