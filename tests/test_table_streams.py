@@ -41,6 +41,7 @@ def tables(spark, tmp_path_factory):
     ("stream_dead_letter_split", 2),
     ("poison_pill_consumer", 3),
     ("stream_dedup", 1),
+    ("stream_lag_monitor", 1),
 ])
 def test_table_folder_is_streamed(spark, tables, name, rows):
     assert getattr(streams, name)(spark, tables).count() == rows
