@@ -44,6 +44,7 @@ def tables(spark, tmp_path_factory):
     ("stream_lag_monitor", 1),
     ("stream_lag_alert", 1),
     ("stream_observation_parse", 1),
+    ("stream_patient_enrich", 1),
 ])
 def test_table_folder_is_streamed(spark, tables, name, rows):
     assert getattr(streams, name)(spark, tables).count() == rows
