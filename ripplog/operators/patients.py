@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import is_json_object, iso_instant, json_number, json_string, json_value, json_whole
+from ..functions.parse import from_json_text, iso_instant, json_number, json_string, json_whole
 from .delivery import OBSERVATION_TYPES
 from .log import day_of, scalar
 from .ordered import time_bucket, with_filled, with_next, with_previous, with_running_max
@@ -31,12 +31,10 @@ def observation_parse(records: DataFrame) -> DataFrame:
     missing, null or not JSON numbers are null; integer fields must be whole.
     Fields of the other type are null. Unreadable records give no row.
     """
-    v = json_value(F.col("value"))
-    kind = json_string(v, "$.header.type")
-    reading = F.struct(
+    reading = from_json_text(F.col("value"), lambda v, is_object: F.struct(
         json_string(v, "$.header.deviceId").alias("device_id"), iso_instant(json_string(v, "$.header.observedAt")).alias("observed_at"),
-        kind.alias("type"), json_number(v, "$.body.weightKg").alias("weight_kg"),
-        *(json_whole(v, f"$.body.{c}", "int").alias(c) for c in ("pulse", "systolic", "diastolic")), is_json_object(F.col("value")).alias("_obj"))
+        json_string(v, "$.header.type").alias("type"), json_number(v, "$.body.weightKg").alias("weight_kg"),
+        *(json_whole(v, f"$.body.{c}", "int").alias(c) for c in ("pulse", "systolic", "diastolic")), is_object.alias("_obj")))
     good = _readable(records, reading, lambda r: r["_obj"] & r["device_id"].isNotNull() & r["observed_at"].isNotNull() & r["type"].isin(OBSERVATION_TYPES))
     return good.select(
         "partition", "offset", *[c for c in ("timestamp",) if c in records.columns], "_r.device_id", "_r.observed_at", "_r.type",
@@ -55,11 +53,10 @@ def _readable(records: DataFrame, fields: Column, good: Callable[[Column], Colum
 
 def install_events(records: DataFrame) -> DataFrame:
     """Readable install records: (device_id, patient_id, event, at, partition, offset)."""
-    v = json_value(F.col("value"))
-    event = F.struct(
+    event = from_json_text(F.col("value"), lambda v, is_object: F.struct(
         json_string(v, "$.event").alias("event"), json_string(v, "$.deviceId").alias("device_id"),
         json_whole(v, "$.patientId", "bigint").alias("patient_id"),
-        iso_instant(json_string(v, "$.at")).alias("at"), is_json_object(F.col("value")).alias("_obj"))
+        iso_instant(json_string(v, "$.at")).alias("at"), is_object.alias("_obj")))
     good = _readable(records.select("partition", "offset", "value"), event, lambda r: (
         r["_obj"] & r["event"].isin("installed", "uninstalled") & r["device_id"].isNotNull() & r["patient_id"].isNotNull() & r["at"].isNotNull()))
     return good.select("partition", "offset", "_r.event", "_r.device_id", "_r.patient_id", "_r.at")

@@ -28,7 +28,8 @@ def _intervals(spark, root):
 
 def _enriched(spark, root):
     # Enriched observations feed vitals, alarms and nurse routing; cut the lineage here.
-    return materialize(pt.patient_enrich(_obs(spark, root), _intervals(spark, root),
+    # The enriching scan reads the observations twice, so they are parsed before it.
+    return materialize(pt.patient_enrich(materialize(_obs(spark, root)), _intervals(spark, root),
                                          read_table(spark, root, "patients")))
 
 
