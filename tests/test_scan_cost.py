@@ -3,12 +3,19 @@
 from tests.helpers import log_rows
 
 from ripplog.operators.patients import install_events, observation_parse
+from ripplog.sources.log import distinct_records
 
 
 def _plan(df, kind):
     return getattr(df._jdf.queryExecution(), kind)().toString()
 
 
+def test_copies_are_compared_after_the_shuffle(spark):
+    df = distinct_records(log_rows(spark, [("t", 0, 0, 0, "k", "v")] * 3 + [("t", 0, 1, 0, "k", "v")]), ["t"], ["value"])
+    assert "HashAggregate" not in _plan(df, "sparkPlan").split("Exchange", 1)[1]
+    assert df.count() == 2
+
+
 def test_payloads_are_parsed_once(spark):
     log = log_rows(spark, [("t", 0, 0, 0, "k", "{}")])
     for df in (observation_parse(log), install_events(log)):
