@@ -2,6 +2,7 @@
 
 from tests.helpers import log_rows
 
+from ripplog.operators.delivery import observation_reason
 from ripplog.operators.patients import install_events, observation_parse
 from ripplog.sources.log import distinct_records
 
@@ -18,6 +19,6 @@ def test_copies_are_compared_after_the_shuffle(spark):
 
 def test_payloads_are_parsed_once(spark):
     log = log_rows(spark, [("t", 0, 0, 0, "k", "{}")])
-    for df in (observation_parse(log), install_events(log)):
+    for df in (observation_parse(log), install_events(log), log.select(observation_reason(log["value"]))):
         # Once for the value, once for what follows it.
         assert _plan(df, "optimizedPlan").count("parseJson") <= 2
