@@ -13,14 +13,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import from_json_text, iso_instant, json_number, json_string, json_whole
-from .delivery import OBSERVATION_TYPES
+from ..functions.parse import from_json_text, iso_instant, node_number, node_string, node_whole
+from .delivery import OBSERVATION_HEADER, OBSERVATION_TYPES
 from .log import day_of, scalar
 from .ordered import time_bucket, with_filled, with_next, with_previous, with_running_max
 
 OBS_ORDER = ["observed_at", "partition", "offset"]
 VITALS = ["weight_kg", "pulse", "systolic", "diastolic"]
 _DAY_US = 86_400_000_000
+_OBSERVATION = f"struct<{OBSERVATION_HEADER}, body: struct<weightKg: variant, pulse: variant, systolic: variant, diastolic: variant>>"
+_INSTALL = "struct<event: variant, deviceId: variant, patientId: variant, at: variant>"
 
 
 def observation_parse(records: DataFrame) -> DataFrame:
@@ -31,15 +33,14 @@ def observation_parse(records: DataFrame) -> DataFrame:
     missing, null or not JSON numbers are null; integer fields must be whole.
     Fields of the other type are null. Unreadable records give no row.
     """
-    reading = from_json_text(F.col("value"), lambda v, is_object: F.struct(
-        json_string(v, "$.header.deviceId").alias("device_id"), iso_instant(json_string(v, "$.header.observedAt")).alias("observed_at"),
-        json_string(v, "$.header.type").alias("type"), json_number(v, "$.body.weightKg").alias("weight_kg"),
-        *(json_whole(v, f"$.body.{c}", "int").alias(c) for c in ("pulse", "systolic", "diastolic")), is_object.alias("_obj")))
+    reading = from_json_text(F.col("value"), _OBSERVATION, lambda v, is_object: F.struct(
+        node_string(v["header"]["deviceId"]).alias("device_id"), iso_instant(node_string(v["header"]["observedAt"])).alias("observed_at"),
+        node_string(v["header"]["type"]).alias("type"), v["body"].alias("body"), is_object.alias("_obj")))
     good = _readable(records, reading, lambda r: r["_obj"] & r["device_id"].isNotNull() & r["observed_at"].isNotNull() & r["type"].isin(OBSERVATION_TYPES))
     return good.select(
         "partition", "offset", *[c for c in ("timestamp",) if c in records.columns], "_r.device_id", "_r.observed_at", "_r.type",
-        F.when(F.col("_r.type") == "weight", F.col("_r.weight_kg")).alias("weight_kg"),
-        *(F.when(F.col("_r.type") == "bloodPressure", F.col(f"_r.{c}")).alias(c) for c in ("pulse", "systolic", "diastolic")))
+        F.when(F.col("_r.type") == "weight", node_number(F.col("_r.body.weightKg"))).alias("weight_kg"),
+        *(F.when(F.col("_r.type") == "bloodPressure", node_whole(F.col(f"_r.body.{c}"))).alias(c) for c in ("pulse", "systolic", "diastolic")))
 
 
 def _readable(records: DataFrame, fields: Column, good: Callable[[Column], Column]) -> DataFrame:
@@ -53,10 +54,10 @@ def _readable(records: DataFrame, fields: Column, good: Callable[[Column], Colum
 
 def install_events(records: DataFrame) -> DataFrame:
     """Readable install records: (device_id, patient_id, event, at, partition, offset)."""
-    event = from_json_text(F.col("value"), lambda v, is_object: F.struct(
-        json_string(v, "$.event").alias("event"), json_string(v, "$.deviceId").alias("device_id"),
-        json_whole(v, "$.patientId", "bigint").alias("patient_id"),
-        iso_instant(json_string(v, "$.at")).alias("at"), is_object.alias("_obj")))
+    event = from_json_text(F.col("value"), _INSTALL, lambda v, is_object: F.struct(
+        node_string(v["event"]).alias("event"), node_string(v["deviceId"]).alias("device_id"),
+        node_whole(v["patientId"], "bigint").alias("patient_id"),
+        iso_instant(node_string(v["at"])).alias("at"), is_object.alias("_obj")))
     good = _readable(records.select("partition", "offset", "value"), event, lambda r: (
         r["_obj"] & r["event"].isin("installed", "uninstalled") & r["device_id"].isNotNull() & r["patient_id"].isNotNull() & r["at"].isNotNull()))
     return good.select("partition", "offset", "_r.event", "_r.device_id", "_r.patient_id", "_r.at")

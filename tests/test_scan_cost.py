@@ -22,3 +22,9 @@ def test_payloads_are_parsed_once(spark):
     for df in (observation_parse(log), install_events(log), log.select(observation_reason(log["value"]))):
         # Once for the value, once for what follows it.
         assert _plan(df, "optimizedPlan").count("parseJson") <= 2
+
+
+def test_json_nodes_come_from_one_parse(spark):
+    log = log_rows(spark, [("t", 0, 0, 0, "k", "{}")])
+    for df in (observation_parse(log), install_events(log), log.select(observation_reason(log["value"]).alias("reason"))):
+        assert _plan(df, "optimizedPlan").count("parseJson") == 1
