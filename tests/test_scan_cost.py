@@ -4,6 +4,7 @@ from tests.helpers import log_rows
 
 from ripplog.operators.delivery import observation_reason
 from ripplog.operators.patients import install_events, observation_parse
+from ripplog.plans import batch_log
 from ripplog.sources.log import distinct_records
 
 
@@ -28,3 +29,10 @@ def test_json_nodes_come_from_one_parse(spark):
     log = log_rows(spark, [("t", 0, 0, 0, "k", "{}")])
     for df in (observation_parse(log), install_events(log), log.select(observation_reason(log["value"]).alias("reason"))):
         assert _plan(df, "optimizedPlan").count("parseJson") == 1
+
+
+def test_sizes_travel_instead_of_payloads(spark, tmp_path):
+    log_rows(spark, [("t", 0, 0, 0, "k", "four")] * 2 + [("t", 0, 1, 0, None, "x")]).write.parquet(f"{tmp_path}/topic_records.parquet")
+    hours = batch_log.topic_throughput_hourly(spark, str(tmp_path))
+    assert [(r.records, r.bytes) for r in hours.collect()] == [(2, 6)]
+    assert "value#" not in _plan(hours, "optimizedPlan").split("RepartitionByExpression", 1)[0]
