@@ -13,7 +13,9 @@ from ..sources.log import read_table, topic_records
 
 def _obs(spark, root):
     use_utc(spark)
-    return pt.observation_parse(topic_records(spark, root, "device-event", ["value"]).drop("topic"))
+    events = read_table(spark, root, "topic_records").where(F.col("topic") == "device-event")
+    # Typed rows are narrower than their payloads, so copies are compared after parsing.
+    return pt.observation_parse(events.drop("timestamp")).repartition("partition", "offset").distinct()
 
 
 def _install_events(spark, root):

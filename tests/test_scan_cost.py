@@ -4,7 +4,7 @@ from tests.helpers import log_rows
 
 from ripplog.operators.delivery import observation_reason
 from ripplog.operators.patients import install_events, observation_parse
-from ripplog.plans import batch_log
+from ripplog.plans import batch_log, batch_patients
 from ripplog.sources.log import distinct_records
 
 
@@ -36,3 +36,11 @@ def test_sizes_travel_instead_of_payloads(spark, tmp_path):
     hours = batch_log.topic_throughput_hourly(spark, str(tmp_path))
     assert [(r.records, r.bytes) for r in hours.collect()] == [(2, 6)]
     assert "value#" not in _plan(hours, "optimizedPlan").split("RepartitionByExpression", 1)[0]
+
+
+def test_readings_travel_instead_of_payloads(spark, tmp_path):
+    event = '{"header":{"deviceId":"d","observedAt":"2026-03-01T00:00:00Z","type":"weight"},"body":{"weightKg":80}}'
+    log_rows(spark, [("device-event", 0, 0, 0, "d", event)] * 2 + [("device-event", 0, 1, 0, "d", "no reading")]).write.parquet(f"{tmp_path}/topic_records.parquet")
+    readings = batch_patients.observation_parse(spark, str(tmp_path))
+    assert [(r.offset, r.weight_kg) for r in readings.collect()] == [(0, 80.0)]
+    assert "value#" not in _plan(readings, "optimizedPlan").split("RepartitionByExpression", 1)[0]
