@@ -18,6 +18,11 @@ def test_copies_are_compared_after_the_shuffle(spark):
     assert df.count() == 2
 
 
+def test_copies_are_compared_in_many_small_tasks(spark):
+    df = distinct_records(log_rows(spark, [("t", 0, n, 0, "k", "v") for n in range(50)]), ["t"], ["value"])
+    assert df.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_payloads_are_parsed_once(spark):
     log = log_rows(spark, [("t", 0, 0, 0, "k", "{}")])
     for df in (observation_parse(log), install_events(log), log.select(observation_reason(log["value"]))):
