@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import delivery, liveness, patterns
 from ..operators import patients as pt
-from ..session import fresh_dir, materialize, use_utc
+from ..session import fresh_dir, materialize, spread, use_utc
 from ..sources.log import read_table, topic_records
 
 
@@ -15,7 +15,7 @@ def _obs(spark, root):
     use_utc(spark)
     events = read_table(spark, root, "topic_records").where(F.col("topic") == "device-event")
     # Typed rows are narrower than their payloads, so copies are compared after parsing.
-    return pt.observation_parse(events.drop("timestamp")).repartition("partition", "offset").distinct()
+    return spread(pt.observation_parse(events.drop("timestamp")), "partition", "offset").distinct()
 
 
 def _install_events(spark, root):

@@ -3,6 +3,7 @@
 from tests.helpers import log_rows
 
 from ripplog.operators.delivery import observation_reason
+from ripplog.operators.ordered import offset_bucket, with_previous
 from ripplog.operators.patients import install_events, observation_parse
 from ripplog.plans import batch_log, batch_patients
 from ripplog.sources.log import distinct_records
@@ -23,6 +24,20 @@ def test_copies_are_compared_in_many_small_tasks(spark):
     assert df.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_ordered_scans_run_in_many_small_tasks(spark):
+    rows = log_rows(spark, [("t", 0, n, n, "k", "v") for n in range(50)]).select("key", "offset")
+    df = with_previous(rows, ["key"], ["offset"], ["offset"], offset_bucket(rows["offset"], 5))
+    assert df.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_readings_are_compared_in_many_small_tasks(spark, tmp_path):
+    # Made-up readings.
+    event = '{"header":{"deviceId":"d","observedAt":"2026-03-01T00:00:00Z","type":"weight"},"body":{"weightKg":80}}'
+    log_rows(spark, [("device-event", 0, n, 0, "d", event) for n in range(50)]).write.parquet(f"{tmp_path}/topic_records.parquet")
+    df = batch_patients.observation_parse(spark, str(tmp_path))
+    assert df.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_payloads_are_parsed_once(spark):
     log = log_rows(spark, [("t", 0, 0, 0, "k", "{}")])
     for df in (observation_parse(log), install_events(log), log.select(observation_reason(log["value"]))):
