@@ -13,15 +13,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import from_json_text, iso_instant, node_number, node_string, node_whole
-from .delivery import OBSERVATION_HEADER, OBSERVATION_TYPES
+from ..functions.parse import (document_is_object, document_node, from_json_text, iso_instant, json_document, node_number, node_string,
+                               node_whole)
+from .delivery import OBSERVATION_TYPES
 from .log import day_of, scalar
 from .ordered import time_bucket, with_filled, with_next, with_previous, with_running_max
 
 OBS_ORDER = ["observed_at", "partition", "offset"]
 VITALS = ["weight_kg", "pulse", "systolic", "diastolic"]
 _DAY_US = 86_400_000_000
-_OBSERVATION = f"struct<{OBSERVATION_HEADER}, body: struct<weightKg: variant, pulse: variant, systolic: variant, diastolic: variant>>"
 _INSTALL = "struct<event: variant, deviceId: variant, patientId: variant, at: variant>"
 
 
@@ -33,14 +33,31 @@ def observation_parse(records: DataFrame) -> DataFrame:
     missing, null or not JSON numbers are null; integer fields must be whole.
     Fields of the other type are null. Unreadable records give no row.
     """
-    reading = from_json_text(F.col("value"), _OBSERVATION, lambda v, is_object: F.struct(
-        node_string(v["header"]["deviceId"]).alias("device_id"), iso_instant(node_string(v["header"]["observedAt"])).alias("observed_at"),
-        node_string(v["header"]["type"]).alias("type"), v["body"].alias("body"), is_object.alias("_obj")))
-    good = _readable(records, reading, lambda r: r["_obj"] & r["device_id"].isNotNull() & r["observed_at"].isNotNull() & r["type"].isin(OBSERVATION_TYPES))
-    return good.select(
-        "partition", "offset", *[c for c in ("timestamp",) if c in records.columns], "_r.device_id", "_r.observed_at", "_r.type",
-        F.when(F.col("_r.type") == "weight", node_number(F.col("_r.body.weightKg"))).alias("weight_kg"),
-        *(F.when(F.col("_r.type") == "bloodPressure", node_whole(F.col(f"_r.body.{c}"))).alias(c) for c in ("pulse", "systolic", "diastolic")))
+    kept = [c for c in ("partition", "offset", "timestamp") if c in records.columns]
+    documents = _once(records, kept, json_document(F.col("value")))
+    document = F.col("_r")
+    nodes = _once(documents, kept, F.struct(
+        document_node(document, "header.deviceId").alias("device_id"),
+        # The text of any other node than a string is neither an instant nor one of the types.
+        *(document_node(document, f"header.{c}", "string").alias(c) for c in ("observedAt", "type")),
+        *(document_node(document, f"body.{c}").alias(c) for c in ("weightKg", "pulse", "systolic", "diastolic")),
+        document_is_object(document).alias("is_object")))
+    kind = F.col("_r.type")
+    readings = _once(nodes, kept, F.struct(
+        node_string(F.col("_r.device_id")).alias("device_id"), iso_instant(F.col("_r.observedAt")).alias("observed_at"), kind.alias("type"),
+        F.when(kind == "weight", node_number(F.col("_r.weightKg"))).alias("weight_kg"),
+        *(F.when(kind == "bloodPressure", node_whole(F.col(f"_r.{c}"))).alias(c) for c in ("pulse", "systolic", "diastolic")),
+        F.col("_r.is_object").alias("is_object")))
+    good = F.col("_r.is_object") & F.col("_r.device_id").isNotNull() & F.col("_r.observed_at").isNotNull() & kind.isin(OBSERVATION_TYPES)
+    return readings.where(good).select(*kept, *(f"_r.{c}" for c in ("device_id", "observed_at", "type", *VITALS)))
+
+
+def _once(rows: DataFrame, kept: list[str], fields: Column) -> DataFrame:
+    """The ``kept`` columns and ``fields`` as ``_r``, computed once for each row however often later steps read them.
+
+    As the only item of an exploded array they are compiled code that no later filter or projection repeats.
+    """
+    return rows.select(*kept, F.explode(F.array(fields)).alias("_r"))
 
 
 def _readable(records: DataFrame, fields: Column, good: Callable[[Column], Column]) -> DataFrame:

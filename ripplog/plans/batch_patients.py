@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import delivery, liveness, patterns
 from ..operators import patients as pt
-from ..session import fresh_dir, materialize, spread, use_utc
+from ..session import fresh_dir, materialize, small_splits, spread, use_utc
 from ..sources.log import read_table, topic_records
 
 
@@ -31,8 +31,9 @@ def _intervals(spark, root):
 def _enriched(spark, root):
     # Enriched observations feed vitals, alarms and nurse routing; cut the lineage here.
     # The enriching scan reads the observations twice, so they are parsed before it.
-    return materialize(pt.patient_enrich(materialize(_obs(spark, root)), _intervals(spark, root),
-                                         read_table(spark, root, "patients")))
+    with small_splits(spark):
+        readings = materialize(_obs(spark, root))
+    return materialize(pt.patient_enrich(readings, _intervals(spark, root), read_table(spark, root, "patients")))
 
 
 def observation_parse(spark: SparkSession, root: str) -> DataFrame:

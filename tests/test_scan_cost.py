@@ -6,6 +6,7 @@ from ripplog.operators.delivery import observation_reason
 from ripplog.operators.ordered import offset_bucket, with_previous
 from ripplog.operators.patients import install_events, observation_parse
 from ripplog.plans import batch_log, batch_patients
+from ripplog.session import small_splits
 from ripplog.sources.log import distinct_records
 
 
@@ -64,3 +65,15 @@ def test_readings_travel_instead_of_payloads(spark, tmp_path):
     readings = batch_patients.observation_parse(spark, str(tmp_path))
     assert [(r.offset, r.weight_kg) for r in readings.collect()] == [(0, 80.0)]
     assert "value#" not in _plan(readings, "optimizedPlan").split("RepartitionByExpression", 1)[0]
+
+
+def test_a_table_is_read_in_many_small_tasks(spark, tmp_path):
+    spark.range(0, 40, 1, 40).write.parquet(str(tmp_path / "t"))
+    shuffles, splits = spark.conf.get("spark.sql.shuffle.partitions"), "spark.sql.files.minPartitionNum"
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        with small_splits(spark):
+            assert spark.read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() == 40
+        assert spark.conf.get(splits, None) is None
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
