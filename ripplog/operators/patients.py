@@ -22,6 +22,9 @@ from .ordered import time_bucket, with_filled, with_next, with_previous, with_ru
 OBS_ORDER = ["observed_at", "partition", "offset"]
 VITALS = ["weight_kg", "pulse", "systolic", "diastolic"]
 _DAY_US = 86_400_000_000
+# Readings of one device or patient are ordered by ranges of this length. One task holds a whole range, so that a device which
+# sends much of the log bounds the length; shorter ranges than usual readings are apart only add carried values.
+_READINGS_S = 4 * 3600
 _INSTALL = "struct<event: variant, deviceId: variant, patientId: variant, at: variant>"
 
 
@@ -102,7 +105,7 @@ def install_intervals(events: DataFrame, bucket_seconds: int = 86400) -> DataFra
 
 
 def patient_enrich(obs: DataFrame, intervals: DataFrame, patients: DataFrame,
-                   bucket_seconds: int = 86400) -> DataFrame:
+                   bucket_seconds: int = _READINGS_S) -> DataFrame:
     """Attach to each observation the patient whose install interval of its device covers
     observed_at (installed <= t < closed), and that patient's hospital (null if unknown).
 
@@ -203,7 +206,7 @@ def installed_devices(intervals: DataFrame, as_of: Column) -> DataFrame:
         "device_id", "patient_id", "installed_at")
 
 
-def patient_vitals(enriched: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def patient_vitals(enriched: DataFrame, bucket_seconds: int = _READINGS_S) -> DataFrame:
     """Each patient's picture (latest non-null weight, pulse, systolic, diastolic) after
     every observation, emitted only when it changes (nulls equal).
 
@@ -221,7 +224,7 @@ def patient_vitals(enriched: DataFrame, bucket_seconds: int = 86400) -> DataFram
 
 
 def bp_alarm(enriched: DataFrame, modes=("edge", "level"), systolic_max: int = 150, diastolic_max: int = 100,
-             bucket_seconds: int = 86400, extra: tuple[str, ...] = ()) -> DataFrame:
+             bucket_seconds: int = _READINGS_S, extra: tuple[str, ...] = ()) -> DataFrame:
     """Blood-pressure alarms: 'edge' on a move from normal (or no reading) to high,
     'level' on every high reading. High is systolic > 150 or diastolic > 100.
     ``extra`` names further columns of the reading to keep."""

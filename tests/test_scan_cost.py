@@ -1,10 +1,11 @@
 """What reading a log costs in large tables: memory of one task, and how often a payload is parsed."""
 
+from pyspark.sql import functions as F
 from tests.helpers import log_rows
 
 from ripplog.operators.delivery import observation_reason
 from ripplog.operators.ordered import offset_bucket, with_previous
-from ripplog.operators.patients import install_events, observation_parse
+from ripplog.operators.patients import bp_alarm, install_events, observation_parse, patient_enrich, patient_vitals
 from ripplog.plans import batch_log, batch_patients
 from ripplog.session import small_splits
 from ripplog.sources.log import distinct_records
@@ -67,6 +68,20 @@ def test_readings_travel_instead_of_payloads(spark, tmp_path):
     assert "value#" not in _plan(readings, "optimizedPlan").split("RepartitionByExpression", 1)[0]
 
 
+def test_a_busy_day_of_one_patient_is_dealt_over_tasks(spark):
+    # Made-up readings: one for each hour of a day, all of one patient's device.
+    hours = spark.range(24).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("d").alias("device_id"), F.timestamp_seconds(F.col("id") * 3600).alias("observed_at"),
+        F.lit("bloodPressure").alias("type"), F.lit(None).cast("double").alias("weight_kg"),
+        *(F.lit(160 + F.col("id")).cast("int").alias(c) for c in ("pulse", "systolic", "diastolic")))
+    installs = spark.sql("SELECT 'd' device_id, 7L patient_id, timestamp_seconds(0) installed_at, CAST(NULL AS timestamp) closed_at")
+    enriched = patient_enrich(hours, installs, spark.sql("SELECT 7L patient_id, 1L hospital_id"))
+    for df in (enriched, patient_vitals(enriched), bp_alarm(enriched, ("level",))):
+        tasks = df.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in tasks) == 24
+        assert len(tasks) > 1
+
+
 def test_a_table_is_read_in_many_small_tasks(spark, tmp_path):
     spark.range(0, 40, 1, 40).write.parquet(str(tmp_path / "t"))
     shuffles, splits = spark.conf.get("spark.sql.shuffle.partitions"), "spark.sql.files.minPartitionNum"
